@@ -97,3 +97,10 @@ def address_by_code_list(spark: SparkSession, folder: str) -> DataFrame:
         "aoid",
         "fullname",
     ).distinct()
+
+
+LIVE_SCOPE_FILTER_SQL = """
+SELECT id, aoid, regioncode, aolevel
+FROM addrobj_hist
+WHERE livestatus AND aolevel IN (3, 4, 5, 6, 7) AND TRY_CAST(regioncode AS INTEGER) = 77
+"""

@@ -17,7 +17,7 @@ _KEYS = ["file_name", "landed_at", "rec_no"]
 
 
 def _objects(spark: SparkSession, folder: str) -> DataFrame:
-    return R.parse_objects(read_table(spark, folder, "release_records"), _KEYS)
+    return R.parse_objects(R.distinct_elements(read_table(spark, folder, "release_records")), _KEYS)
 
 
 def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
