@@ -247,7 +247,7 @@ def batch_autocomplete(requests: DataFrame, history: DataFrame, k: int = 500) ->
     ).select("id", "_region", "k.kind", "k.n", "k.key").distinct()
 
     keyed = req.select("request_id", "_region", "word", F.explode(_request_keys(F.col("word"))).alias("k"))
-    blockable = keyed.where(F.col("k.n") > 0).select("request_id", "_region", "k.kind", "k.n", "k.key")
+    blockable = keyed.where((F.col("k.n") > 0) | (F.col("k.kind") == "t")).select("request_id", "_region", "k.kind", "k.n", "k.key")
     # A request whose LIKE pattern starts with a wildcard has no literal start; it is
     # compared with the whole scope of its region.
     open_requests = keyed.where((F.col("k.kind") == "p") & (F.col("k.n") == 0)).select("request_id", "_region").distinct()
