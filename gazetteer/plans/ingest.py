@@ -243,3 +243,29 @@ SELECT r.release_id, r.file_name, r.rec_no, r.landed_at, r.object_xml
 FROM release_records r
 WHERE r.release_id NOT IN (SELECT release_id FROM release_ledger WHERE release_id IS NOT NULL)
 """
+
+
+def run_full_load(spark: SparkSession, release_path: str, out: str, release_id: int | None = None) -> DataFrame:
+    """Build a fresh snapshot from complete-release XML files under ``release_path``.
+
+    Records get the checks and the fold of the daily load against an empty
+    target.  Writes the snapshot partitioned by region (``snapshot``), its
+    repeated keys and orphans (``checks``) and a new ledger with the release
+    (``ledger``).  Returns the snapshot as stored.
+    """
+    checkpoint_root(spark)
+    objects = R.read_release_files(spark, release_path).withColumn("seq", F.struct("file_name", "rec_no"))
+    empty = spark.createDataFrame([], address_schema())
+    target = f"{out}/snapshot"
+    storage.write_snapshot(D.apply_records(empty, objects).drop("action"), target)
+    result = storage.read_snapshot(spark, target)
+    if not storage.is_complete(spark, f"{out}/checks/duplicates"):
+        H.orphan_check(result).write.mode("overwrite").parquet(f"{out}/checks/orphans")
+        (
+            Q.duplicate_keys(result, "snapshot", "id")
+            .unionByName(Q.duplicate_keys(result, "snapshot", "aoguid"))
+            .write.mode("overwrite").parquet(f"{out}/checks/duplicates")
+        )
+    row = spark.createDataFrame([(release_id, "complete release", None)], "release_id int, description string, release_date date")
+    storage.append_ledger(spark, f"{out}/ledger", row.withColumn("applied_date", F.current_date()))
+    return result
