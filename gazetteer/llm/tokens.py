@@ -6,6 +6,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import cache
 
 import regex
@@ -26,33 +27,51 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(hidden)}
 
 
-class WordEncoder(dict):
-    """Maps a stretch of text to its ids (little-endian unsigned 32-bit), remembering what it has seen.
+class Memory(dict):
+    """A map that fills itself and keeps the entries used of late: at most two generations of ``size``."""
+
+    def __init__(self, make: Callable[[str], bytes], size: int):
+        super().__init__()
+        self.make, self.size, self.older = make, size, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
+        return value
+
+    def age(self) -> None:
+        """Start a new generation when the present one is full."""
+        if len(self) > self.size:
+            self.older = dict(self)
+            self.clear()
+
+
+class WordEncoder:
+    """Ids of texts (little-endian unsigned 32-bit), which remembers the words it has seen.
 
     Texts are cut only where the tokenizer's own word pattern always cuts, so
-    ``encode`` equals the library's result for the whole text.  At most
-    ``remembered`` stretches are kept; then the memory starts anew.
-    Special-token strings inside a text count as ordinary text.
+    ``encode`` equals the library's result for the whole text.  Special-token
+    strings inside a text count as ordinary text.
     """
 
     def __init__(self, path: str, remembered: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.remembered = remembered
-        self.words: dict[str, bytes] = {}
+        self.stretches, self.words = Memory(self._stretch, remembered), Memory(self._word, remembered)
         self.letters = _byte_letters()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
-        self.cut = None
-        if spec["normalizer"] is None and steps[0].get("use_regex") and not steps[0]["add_prefix_space"]:
+        first, self.cut = steps[0], None
+        if spec["normalizer"] is None and first.get("use_regex") and not first["add_prefix_space"]:
             self.cut, self.pattern = self._keeping_space, regex.compile(BYTE_WORDS)
-        elif steps[0]["type"] == "Split" and steps[0].get("invert") and steps[0]["behavior"] == "Removed" and r"[^\s" in steps[0]["pattern"]["Regex"]:
-            self.cut, self.pattern = self._dropping_space, regex.compile(steps[0]["pattern"]["Regex"])
+        elif first["type"] == "Split" and first["behavior"] == "Removed" and r"[^\s" in first["pattern"].get("Regex", ""):
+            self.cut, self.pattern = self._dropping_space, regex.compile(first["pattern"]["Regex"])
 
     @staticmethod
     def _keeping_space(text: str) -> list[str]:
@@ -69,28 +88,21 @@ class WordEncoder(dict):
 
     def _word(self, word: str) -> bytes:
         spelled = word.encode().decode("latin-1").translate(self.letters)
-        ids = self.words[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
-        return ids
-
-    def __missing__(self, text: str) -> bytes:
-        if PLAIN.fullmatch(text):
-            plain = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
-            known = self.words
-            ids = b"".join([known.get(w) or self._word(w) for w in self.pattern.findall(plain)])
-        else:
-            ids = self._whole(text)
-        self[text] = ids
-        return ids
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
+
+    def _stretch(self, text: str) -> bytes:
+        if not PLAIN.fullmatch(text):
+            return self._whole(text)
+        plain = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return b"".join(map(self.words.__getitem__, self.pattern.findall(plain)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, four bytes each."""
         if self.cut is None:
             return self._whole(text)
-        if len(self) > self.remembered:
-            self.clear()
-        if len(self.words) > self.remembered:
-            self.words.clear()
-        return b"".join(map(self.__getitem__, self.cut(text)))
+        self.stretches.age()
+        self.words.age()
+        return b"".join(map(self.stretches.__getitem__, self.cut(text)))
 
 
 @cache
