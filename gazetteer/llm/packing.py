@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,22 +90,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset", "_task", "_nth")
     fields = pieces.schema.fields
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            lengths = np.asarray(batch.column("length").to_numpy(zero_copy_only=False), np.int64)
-            order = np.argsort(lengths, kind="stable")
-            ranks = np.empty_like(lengths)
-            n = np.bincount(lengths, minlength=capacity + 1)
-            ranks[order] = np.arange(len(order)) - np.repeat(np.cumsum(n) - n, n)
-            ranks += seen[lengths]
-            seen += n
-            task = pa.array(np.full(len(ranks), TaskContext.get().partitionId(), np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, task, pa.array(ranks)], [*batch.schema.names, "_task", "_nth"])
-
-    numbered = T.StructType([*fields, T.StructField("_task", T.IntegerType()), T.StructField("_nth", T.LongType())])
     checkpoint_root(spark)
-    pieces = pieces.mapInArrow(number, numbered).checkpoint()
+    pieces = pieces.select("*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_nth")).checkpoint()
     by_task = pieces.groupBy("_task", "length").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("_task")) - F.col("n")
     starts = by_task.select("_task", "length", before.alias("_before"))
@@ -127,7 +112,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             kept = [batch.column(f.name) for f in fields]
             yield pa.RecordBatch.from_arrays([*kept, *added], [*[f.name for f in fields], "sequence_id", "offset"])
 
-    ranked = pieces.join(starts, ["_task", "length"]).withColumn("_rank", F.col("_nth") + F.col("_before"))
+    nth = F.row_number().over(Window.partitionBy("_task", "length").orderBy("_nth"))
+    ranked = pieces.withColumn("_nth", nth).join(starts, ["_task", "length"]).withColumn("_rank", F.col("_nth") - 1 + F.col("_before"))
     placed = T.StructType([*fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     return ranked.select(*[f.name for f in fields], "_rank").mapInArrow(place, placed)
 

@@ -67,16 +67,24 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "function", "signature", "start", "end"])
 
 
+def _structs(lists: pa.ListArray) -> Iterator[list[np.ndarray]]:
+    """For each list of structs, one array for each of their fields."""
+    fields = [f.to_numpy(zero_copy_only=False) for f in lists.flatten().flatten()]
+    end = 0
+    for length in lists.value_lengths().to_pylist():
+        end += length
+        yield [f[end - length : end] for f in fields]
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, place and hash of each run of words inside the overlap of all functions' windows."""
     for batch in batches:
         ids, places, hashes = [], [], []
-        for doc_id, text, windows in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "text", "windows"))):
-            shingles = shingle_ids(word_ids(text))
+        for doc_id, text, (function, start, end) in zip(batch.column("doc_id").to_pylist(), batch.column("text"), _structs(batch.column("windows"))):
+            shingles = shingle_ids(word_ids(text.as_py()))
             covered = np.zeros((FUNCTIONS, len(shingles) + 1), np.int32)
-            for w in windows:
-                covered[w["function"] - 1, w["start"]] += 1
-                covered[w["function"] - 1, w["end"]] -= 1
+            np.add.at(covered, (function - 1, start), 1)
+            np.add.at(covered, (function - 1, end), -1)
             inside = np.append(0, np.cumsum((np.cumsum(covered, 1)[:, :-1] > 0).all(0)))
             place = np.flatnonzero(inside[SPAN:] - inside[:-SPAN] == SPAN)
             if len(place):
@@ -137,11 +145,11 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
         kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
         for batch in batches:
             rows = []
-            for doc_id, text, own in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "text", "runs"))):
-                if passages := merge_runs([r["place"] for r in own], least, similarity):
-                    places = word_places(text)
+            for doc_id, text, (place, source) in zip(batch.column("doc_id").to_pylist(), batch.column("text"), _structs(batch.column("runs"))):
+                if passages := merge_runs(place.tolist(), least, similarity):
+                    places = word_places(text.as_py())
                     for a, b in passages:
-                        earlier = sorted({r["earlier"] for r in own if a <= r["place"] < b})
+                        earlier = np.unique(source[(place >= a) & (place < b)]).tolist()
                         rows.append((doc_id, a, b - a, places[a][0], places[b - 1][1], earlier))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, kinds)], names)
 

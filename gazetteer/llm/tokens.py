@@ -56,13 +56,13 @@ class WordEncoder:
     strings inside a text count as ordinary text.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.stretches, self.words = Memory(self._stretch, remembered), Memory(self._word, remembered)
+        self.stretches, self.words = Memory(self._stretch, remembered), Memory(self._word, remembered // 2)
         self.letters = _byte_letters()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)

@@ -17,7 +17,7 @@ _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD
 
 @cache
 def _known() -> Memory:
-    return Memory(xxhash.xxh3_64_intdigest, 300_000)
+    return Memory(xxhash.xxh3_64_intdigest, 120_000)
 
 
 def word_ids(text: str) -> np.ndarray:
