@@ -48,23 +48,20 @@ def _hashed(shingles: np.ndarray, function: int) -> np.ndarray:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, function, signature, first and end shingle of each compact window."""
+    """doc_id, signature and window (function, first and end shingle in one number) of each compact window."""
     for batch in batches:
-        ids, functions, signatures, starts, ends = [], [], [], [], []
+        ids, signatures, windows = [], [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             shingles = shingle_ids(word_ids(text.as_py()))
-            for function in range(1, FUNCTIONS + 1):
-                values = _hashed(shingles, function)
+            for function in range(FUNCTIONS):
+                values = _hashed(shingles, function + 1)
                 if found := compact_windows(values, SPAN):
                     start, low, end = np.array(found).T
                     ids.append(np.full(len(found), doc_id))
-                    functions.append(np.full(len(found), function, np.int8))
                     signatures.append(values[low].view(np.int64))
-                    starts.append(start.astype(np.int32))
-                    ends.append(end.astype(np.int32))
-        kinds = (pa.int64(), pa.int8(), pa.int64(), pa.int32(), pa.int32())
-        columns = [pa.array(np.concatenate(c) if c else [], k) for c, k in zip((ids, functions, signatures, starts, ends), kinds)]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "function", "signature", "start", "end"])
+                    windows.append((function << 60) + (start << 30) + end)
+        columns = [pa.array(np.concatenate(c) if c else [], pa.int64()) for c in (ids, signatures, windows)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "signature", "window"])
 
 
 def _structs(lists: pa.ListArray) -> Iterator[list[np.ndarray]]:
@@ -80,11 +77,12 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, place and hash of each run of words inside the overlap of all functions' windows."""
     for batch in batches:
         ids, places, hashes = [], [], []
-        for doc_id, text, (function, start, end) in zip(batch.column("doc_id").to_pylist(), batch.column("text"), _structs(batch.column("windows"))):
+        for doc_id, text, (window,) in zip(batch.column("doc_id").to_pylist(), batch.column("text"), _structs(batch.column("windows"))):
+            function, start, end = window >> 60, window >> 30 & 2**30 - 1, window & 2**30 - 1
             shingles = shingle_ids(word_ids(text.as_py()))
             covered = np.zeros((FUNCTIONS, len(shingles) + 1), np.int32)
-            np.add.at(covered, (function - 1, start), 1)
-            np.add.at(covered, (function - 1, end), -1)
+            np.add.at(covered, (function, start), 1)
+            np.add.at(covered, (function, end), -1)
             inside = np.append(0, np.cumsum((np.cumsum(covered, 1)[:, :-1] > 0).all(0)))
             place = np.flatnonzero(inside[SPAN:] - inside[:-SPAN] == SPAN)
             if len(place):
@@ -127,11 +125,11 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     windows_at = new_output_folder(spark, "windows")
-    texts.mapInArrow(_windows, "doc_id long, function byte, signature long, start int, end int").write.parquet(windows_at)
+    texts.mapInArrow(_windows, "doc_id long, signature long, window long").write.parquet(windows_at)
     windows = spark.read.parquet(windows_at)
     met = windows.groupBy("signature").agg(F.min("doc_id").alias("one"), F.max("doc_id").alias("other")).where("one < other")
     shared = windows.join(met.select("signature"), "signature", "left_semi")
-    by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("function", "start", "end")).alias("windows"))
+    by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("window")).alias("windows"))
     checkpoint_root(spark)
     runs_at = new_output_folder(spark, "runs")
     texts.join(by_doc, "doc_id").mapInArrow(_runs, "doc_id long, place int, run long").write.parquet(runs_at)
