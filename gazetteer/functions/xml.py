@@ -22,10 +22,18 @@ _PARSE_OPTIONS = {
 
 
 def well_formed(doc: Column) -> Column:
-    """True when the text parses as one XML document, false when it does not, null for null."""
+    """True when the text is one XML document, false when it is not, null for null.
+
+    Spark's parser stops at the end of the first element.  So the text is
+    wrapped in an outer element, which must then hold one element and, besides
+    comments and white space, nothing else.
+    """
+    body = F.regexp_replace(doc, r"^\s*(<\?xml[^>]*\?>)?\s*(<!DOCTYPE[^>\[]*>)?", "")
+    wrapped = F.concat(F.lit("<outer>"), body, F.lit("</outer>"))
     probe = T.StructType([T.StructField("_unused", T.StringType()), T.StructField("_corrupt", T.StringType())])
-    parsed = F.from_xml(doc, probe, _PARSE_OPTIONS)
-    return F.when(doc.isNull(), F.lit(None)).otherwise(parsed["_corrupt"].isNull())
+    parses = F.from_xml(wrapped, probe, _PARSE_OPTIONS)["_corrupt"].isNull()
+    alone = F.xpath_boolean(wrapped, F.lit("count(/outer/*) = 1 and not(/outer/text()[normalize-space()])"))
+    return F.when(doc.isNull(), F.lit(None)).when(parses, alone).otherwise(F.lit(False))
 
 
 def text_path(path: str) -> str:
@@ -57,18 +65,15 @@ def extract_distinct(doc: Column, path: str) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(extract_values(doc, path))), ", ")
 
 
-def record_array(doc: Column, container: str, record: str, fields: Sequence[str]) -> Column:
+def record_array(doc: Column, root: str, container: str, record: str, fields: Sequence[str]) -> Column:
     """Records ``/<root>/<container>/<record>`` of a document as an array of structs.
 
     Each field is an array of the texts of that child element, in document
-    order (an empty element gives '').  Null for a malformed document.
+    order (an empty element gives '').  Records of several containers follow
+    each other.  Null for a malformed document or another root element.
     """
     rec = T.StructType([T.StructField(f, T.ArrayType(T.StringType())) for f in fields])
-    schema = T.StructType(
-        [
-            T.StructField(container, T.StructType([T.StructField(record, T.ArrayType(rec))])),
-            T.StructField("_corrupt", T.StringType()),
-        ]
-    )
-    parsed = F.from_xml(doc, schema, _PARSE_OPTIONS)
-    return F.when(parsed["_corrupt"].isNull(), parsed[container][record])
+    containers = T.ArrayType(T.StructType([T.StructField(record, T.ArrayType(rec))]))
+    parsed = F.from_xml(doc, T.StructType([T.StructField(container, containers)]), _PARSE_OPTIONS)
+    records = F.flatten(F.transform(parsed[container], lambda c: F.coalesce(c[record], F.array().cast(T.ArrayType(rec)))))
+    return F.when(well_formed(doc), F.when(F.xpath_boolean(doc, F.lit(f"boolean(/{root})")), records))

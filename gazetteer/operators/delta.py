@@ -68,14 +68,12 @@ def _new_object_records(records: DataFrame, existing_keys: DataFrame) -> DataFra
 def apply_records(snapshot: DataFrame, objects: DataFrame) -> DataFrame:
     """The snapshot after applying parsed release records, with an ``action`` per row.
 
-    ``objects`` holds ``seq`` and the raw text attributes.  Actions:
+    ``objects`` holds ``seq`` and the raw text attributes; it is read several
+    times, so callers pass stored rows.  Actions:
     'inserted' (new object), 'updated' (some value differs, null-safe),
     'unchanged' (touched, no value changed), 'kept' (not touched).
     """
-    # The checks and the fold are wide expressions over every column; planning them
-    # over the whole parse lineage is costly, so the parsed records are materialised.
-    checkpoint_root(snapshot.sparkSession)
-    good = survivors(objects.checkpoint(eager=True))
+    good = survivors(objects)
     existing_keys = snapshot.select(F.col("aoguid").alias("_key"))
     touched_existing = good.join(existing_keys, "_key", "left_semi")
     usable = touched_existing.unionByName(_new_object_records(good, existing_keys))
@@ -83,6 +81,12 @@ def apply_records(snapshot: DataFrame, objects: DataFrame) -> DataFrame:
     typed = folded.select(
         "_key", *[Q.typed_value(n, F.col(n)).alias(n) for n in ATTRIBUTE_NAMES], F.lit(True).alias("_touched")
     )
+    # Only what the release touches is held and numbered; the snapshot itself passes through once.
+    checkpoint_root(snapshot.sparkSession)
+    typed = typed.checkpoint()
+    base = snapshot.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    ids = assign_ids(typed.join(existing_keys, "_key", "left_anti"), "_key", int(base)).withColumnRenamed("id", "_new_id")
+    typed = typed.join(ids, "_key", "left")
 
     stored = snapshot.select(*ADDRESS_NAMES).withColumn("_stored", F.lit(True))
     joined = stored.alias("s").join(typed.alias("r"), F.col("s.aoguid") == F.col("r._key"), "full")
@@ -97,17 +101,9 @@ def apply_records(snapshot: DataFrame, objects: DataFrame) -> DataFrame:
         .when(changed, F.lit("updated"))
         .otherwise(F.lit("unchanged"))
     )
-    out = joined.select(
-        F.col("s.id").alias("id"),
+    return joined.select(
+        F.coalesce("s.id", "r._new_id").alias("id"),
         F.coalesce(F.col("s.aoguid"), F.col("r._key")).alias("aoguid"),
         *[merged[n].alias(n) for n in ATTRIBUTE_NAMES if n != "aoguid"],
         action.alias("action"),
-    )
-    # Cut lineage once: the merged rows feed both the id assignment and the result.
-    checkpoint_root(snapshot.sparkSession)
-    out = out.checkpoint(eager=True)
-    base = snapshot.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    fresh = out.where(F.col("action") == "inserted").select("aoguid")
-    ids = assign_ids(fresh, "aoguid", int(base)).withColumnRenamed("id", "_new_id")
-    with_ids = out.join(ids, "aoguid", "left").withColumn("id", F.coalesce(F.col("id"), F.col("_new_id")))
-    return with_ids.select(*ADDRESS_NAMES, "action")
+    ).select(*ADDRESS_NAMES, "action")

@@ -82,7 +82,6 @@ def walk_up(
     walk_key: str = "walk_id",
     visit_key: str = "aoguid",
     emit_missing: bool = False,
-    max_hops: int | None = None,
 ) -> DataFrame:
     """Follow parents from each start to any depth.
 
@@ -105,8 +104,6 @@ def walk_up(
     parts = [state.select(walk_key, "hop", "m")]
     hop = 0
     while True:
-        if max_hops is not None and hop >= max_hops:
-            break
         active = state.filter(F.col("m.parentguid").isNotNull()).select(
             walk_key, "hop", F.col("m.parentguid").alias("_next"), "visited"
         )

@@ -9,13 +9,15 @@ repeated.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazetteer.operators import delta as D
 from gazetteer.operators import hierarchy as H
 from gazetteer.operators import quality as Q
-from gazetteer.operators.sizing import bounded_broadcast
+from gazetteer.operators.sizing import bounded_broadcast, global_rank
 from gazetteer.schema import ADDRESS_NAMES, ATTRIBUTE_NAMES, address_schema
 from gazetteer.sources import releases as R
 from gazetteer.sources import storage
@@ -65,11 +67,7 @@ def pending_releases(spark: SparkSession, folder: str) -> DataFrame:
     open_versions = parsed.join(
         bounded_broadcast(_applied_ids(ledger).withColumnRenamed("release_id", "version_id")), "version_id", "left_anti"
     )
-    rank = F.struct(F.col("url").isNotNull() & (F.col("url") != ""), F.col("fetched_at"))
-    best = open_versions.groupBy("version_id").agg(
-        F.max_by(F.struct("description", "release_date", "url", "error"), rank).alias("m")
-    )
-    return best.select("version_id", "m.description", "m.release_date", "m.url", "m.error")
+    return R.latest_manifests(open_versions)
 
 
 def release_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,94 +146,109 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 def apply_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Release 41 applied to the current snapshot, every row labelled with what happened."""
     records = _records(spark, folder).where(F.col("release_id") == EXAMPLE_RELEASE)
-    return D.apply_records(read_table(spark, folder, "addrobj"), R.release_objects(records))
+    checkpoint_root(spark)
+    return D.apply_records(read_table(spark, folder, "addrobj"), R.release_objects(records).checkpoint())
+
+
+def report_keys(result: DataFrame, folder: str) -> None:
+    """Write a snapshot's orphans and repeated keys below ``folder``."""
+    H.orphan_check(result).write.parquet(f"{folder}/orphans")
+    repeated = Q.duplicate_keys(result, "snapshot", "id").unionByName(Q.duplicate_keys(result, "snapshot", "aoguid"))
+    repeated.write.parquet(f"{folder}/duplicates")
+
+
+def current_snapshot(spark: SparkSession, ledger_path: str) -> str | None:
+    """The folder of the last recorded snapshot; run numbers make the last one sort highest."""
+    return storage.read_ledger(spark, ledger_path).agg(F.max("snapshot")).first()[0]
 
 
 def run_daily_load(
     spark: SparkSession,
     records: DataFrame,
-    snapshot: DataFrame,
-    ledger_path: str,
+    manifests: DataFrame,
+    initial: DataFrame,
     out: str,
     run_date: str | None = None,
 ) -> DataFrame:
-    """Apply every release absent from the ledger at ``ledger_path`` and record it.
-
-    Writes, under ``out``: the rejected records with their reason
-    (``quarantine``), the new snapshot partitioned by region
-    (``snapshots/through-<release>``), its orphans and repeated keys
-    (``checks``) and the outcome counts (``stats``); then appends one ledger
-    row per applied release.  Returns the new snapshot as stored.
+    """Apply every release absent from the ledger under ``out`` and record it.
+
+    The load starts from the last recorded snapshot, or from ``initial`` when
+    there is none.  Each run writes to a folder of its own: the rejected
+    records with their reason (``quarantine``), the outcome counts (``stats``),
+    the new ``snapshot`` partitioned by region, and its ``orphans`` and
+    ``duplicates``.  Last of all, one ledger row per applied release names
+    that snapshot.  A run that stops earlier leaves the ledger as it was, so
+    the next one does all of its work again.  Returns the current snapshot.
     """
-    ledger = storage.read_ledger(spark, ledger_path)
-    pending = gate(records, ledger)
+    ledger_path = f"{out}/ledger"
+    last = current_snapshot(spark, ledger_path)
+    snapshot = storage.read_snapshot(spark, last) if last else initial
     checkpoint_root(spark)
-    objects = R.release_objects(pending).checkpoint(eager=True)
-    releases = objects.select("release_id").distinct().orderBy("release_id").collect()
-    if not releases:
+    objects = R.release_objects(gate(records, storage.read_ledger(spark, ledger_path))).checkpoint()
+    if objects.isEmpty():
         return snapshot
-    tag = f"through-{releases[-1][0]}-{len(releases)}"
+    number = int(last.split("/run-")[-1].split("-")[0]) + 1 if last else 1
+    run = f"{out}/run-{number:08d}-{uuid.uuid4().hex}"
 
     rejected = objects.withColumn("reason", Q.outcome()).where(F.col("reason").isNotNull())
-    quarantine = f"{out}/quarantine/{tag}"
-    if not storage.is_complete(spark, quarantine):
-        rejected.drop("seq").write.mode("overwrite").parquet(quarantine)
-    stats = f"{out}/stats/{tag}"
-    if not storage.is_complete(spark, stats):
-        count_outcomes(objects, snapshot.select(F.col("aoguid").alias("_key"))).write.mode("overwrite").parquet(stats)
-
-    target = f"{out}/snapshots/{tag}"
-    storage.write_snapshot(D.apply_records(snapshot, objects).drop("action"), target)
-    result = storage.read_snapshot(spark, target)
-
-    checks = f"{out}/checks/{tag}"
-    if not storage.is_complete(spark, f"{checks}/orphans"):
-        H.orphan_check(result).write.mode("overwrite").parquet(f"{checks}/orphans")
-        (
-            Q.duplicate_keys(result, "snapshot", "id")
-            .unionByName(Q.duplicate_keys(result, "snapshot", "aoguid"))
-            .write.mode("overwrite").parquet(f"{checks}/duplicates")
-        )
-
-    applied_date = F.to_date(F.lit(run_date)) if run_date else F.current_date()
-    rows = objects.select("release_id").distinct().select(
+    rejected.drop("seq").write.parquet(f"{run}/quarantine")
+    count_outcomes(objects, snapshot.select(F.col("aoguid").alias("_key"))).write.parquet(f"{run}/stats")
+    storage.write_snapshot(D.apply_records(snapshot, objects).drop("action"), f"{run}/snapshot")
+    result = storage.read_snapshot(spark, f"{run}/snapshot")
+    report_keys(result, run)
+
+    described = R.latest_manifests(R.parse_manifests(manifests)).withColumnRenamed("version_id", "release_id")
+    rows = objects.select("release_id").distinct().join(described, "release_id", "left").select(
         "release_id",
-        F.lit(None).cast("string").alias("description"),
-        F.lit(None).cast("date").alias("release_date"),
-        applied_date.alias("applied_date"),
+        "description",
+        "release_date",
+        (F.to_date(F.lit(run_date)) if run_date else F.current_date()).alias("applied_date"),
+        F.lit(f"{run}/snapshot").alias("snapshot"),
     )
     storage.append_ledger(spark, ledger_path, rows)
     return result
 
 
 def daily_delta_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Apply all unapplied releases to the snapshot, write it and record the releases."""
+    """Apply all unapplied releases to the current snapshot, write it and record the releases.
+
+    ``out`` holds the load's ledger and snapshots from one day to the next.
+    """
     target = out or new_output_folder(spark, "daily-load")
-    ledger_path = f"{target}/ledger"
-    storage.copy_ledger(spark, read_table(spark, folder, "release_ledger"), ledger_path)
-    snapshot = read_table(spark, folder, "addrobj").select(*ADDRESS_NAMES)
-    return run_daily_load(spark, _records(spark, folder), snapshot, ledger_path, target)
+    storage.copy_ledger(spark, read_table(spark, folder, "release_ledger"), f"{target}/ledger")
+    initial = read_table(spark, folder, "addrobj").select(*ADDRESS_NAMES)
+    return run_daily_load(spark, _records(spark, folder), read_table(spark, folder, "release_manifests"), initial, target)
 
 
-def append_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Valid records of unapplied releases appended to the version history with new ids.
+def append_history(history: DataFrame, objects: DataFrame, path: str) -> DataFrame:
+    """Append the valid ones of parsed release records to the history at ``path``; returns just those rows.
 
     Records need valid GUIDs and values and every required column; their
-    status may be 0.  Returns only the appended rows, as written.
+    status may be 0.  Ids go on from the largest in ``history``, in release,
+    file and record order.
     """
-    objects = _pending_objects(spark, folder)
-    hist = read_table(spark, folder, "addrobj_hist")
+    spark = history.sparkSession
     valid = objects.where(Q.guid_ok() & Q.values_ok() & Q.complete())
     typed = Q.lower_identifiers(Q.conform(valid, ["seq"]))
-    base = hist.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    keyed = typed.withColumn(
-        "_k", F.concat_ws("|", F.col("seq.release_id").cast("string"), F.col("seq.file_name"), F.lpad(F.col("seq.rec_no").cast("string"), 20, "0"))
-    )
-    ids = D.assign_ids(keyed.select("_k"), "_k", int(base))
-    rows = keyed.join(ids, "_k").select(*ADDRESS_NAMES)
-    target = out or new_output_folder(spark, "history-append")
-    rows.write.mode("append").parquet(target)
-    return spark.read.schema(address_schema()).parquet(target).select(*ADDRESS_NAMES)
+    base = history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    ranked = global_rank(typed, [F.col("seq")], "_nth")
+    checkpoint_root(spark)
+    rows = ranked.withColumn("id", F.lit(base).cast("bigint") + F.col("_nth")).select(*ADDRESS_NAMES).checkpoint()
+    rows.write.mode("append").parquet(path)
+    return rows
+
+
+def append_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Valid records of unapplied releases appended to the version history with new ids.
+
+    With ``out``, the history kept there goes on (it starts as a copy of the
+    history table); otherwise a new copy is made.  Returns only the new rows.
+    """
+    target = out or new_output_folder(spark, "history")
+    if not storage.exists(spark, target):
+        read_table(spark, folder, "addrobj_hist").select(*ADDRESS_NAMES).write.parquet(target)
+    history = spark.read.schema(address_schema()).parquet(target)
+    return append_history(history, _pending_objects(spark, folder), target)
 
 
 RELEASE_GATE_SQL = """
@@ -245,27 +258,21 @@ WHERE r.release_id NOT IN (SELECT release_id FROM release_ledger WHERE release_i
 """
 
 
-def run_full_load(spark: SparkSession, release_path: str, out: str, release_id: int | None = None) -> DataFrame:
+def run_full_load(spark: SparkSession, release_path: str, out: str, release_id: int) -> DataFrame:
     """Build a fresh snapshot from complete-release XML files under ``release_path``.
 
     Records get the checks and the fold of the daily load against an empty
-    target.  Writes the snapshot partitioned by region (``snapshot``), its
-    repeated keys and orphans (``checks``) and a new ledger with the release
-    (``ledger``).  Returns the snapshot as stored.
+    target.  Writes, under the new folder ``out``, the ``snapshot``
+    partitioned by region, its ``orphans`` and ``duplicates``, and a
+    ``ledger`` that records the release.  Returns the snapshot as stored.
     """
     checkpoint_root(spark)
-    objects = R.read_release_files(spark, release_path).withColumn("seq", F.struct("file_name", "rec_no"))
+    objects = R.read_release_files(spark, release_path).withColumn("seq", F.struct("file_name", "rec_no")).checkpoint()
     empty = spark.createDataFrame([], address_schema())
-    target = f"{out}/snapshot"
-    storage.write_snapshot(D.apply_records(empty, objects).drop("action"), target)
-    result = storage.read_snapshot(spark, target)
-    if not storage.is_complete(spark, f"{out}/checks/duplicates"):
-        H.orphan_check(result).write.mode("overwrite").parquet(f"{out}/checks/orphans")
-        (
-            Q.duplicate_keys(result, "snapshot", "id")
-            .unionByName(Q.duplicate_keys(result, "snapshot", "aoguid"))
-            .write.mode("overwrite").parquet(f"{out}/checks/duplicates")
-        )
+    storage.write_snapshot(D.apply_records(empty, objects).drop("action"), f"{out}/snapshot")
+    result = storage.read_snapshot(spark, f"{out}/snapshot")
+    report_keys(result, out)
     row = spark.createDataFrame([(release_id, "complete release", None)], "release_id int, description string, release_date date")
-    storage.append_ledger(spark, f"{out}/ledger", row.withColumn("applied_date", F.current_date()))
+    row = row.select("*", F.current_date().alias("applied_date"), F.lit(f"{out}/snapshot").alias("snapshot"))
+    storage.append_ledger(spark, f"{out}/ledger", row)
     return result

@@ -79,7 +79,7 @@ CREATE OR REPLACE TEMPORARY FUNCTION ancestors(guid STRING)
 RETURNS TABLE (hop INT, id BIGINT, aoguid STRING, parentguid STRING, aolevel SMALLINT,
   formalname STRING, shortname STRING)
 RETURN
-WITH RECURSIVE walk(hop, id, aoguid, parentguid, aolevel, formalname, shortname, visited) AS (
+WITH RECURSIVE walk(hop, id, aoguid, parentguid, aolevel, formalname, shortname, visited) MAX RECURSION LEVEL 2147483647 AS (
   SELECT 0, id, aoguid, parentguid, aolevel, formalname, shortname, array(aoguid)
   FROM {view} WHERE aoguid = guid
   UNION ALL

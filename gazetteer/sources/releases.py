@@ -35,16 +35,21 @@ def is_object_element(xml: Column) -> Column:
     return xml.rlike(r"^\s*<Object[\s/>]")
 
 
-def object_attributes(xml: Column) -> list[Column]:
-    """The address attributes of an Object element as lower-case text columns."""
-    parsed = F.from_xml(xml, attribute_schema(), _ELEMENT_OPTIONS)
-    return [parsed[n.upper()].alias(n) for n in ATTRIBUTE_NAMES]
+def with_attributes(elements: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and the address attributes of each Object element as lower-case text columns.
+
+    The parsed element becomes a row of its own, so that later filters use
+    the values instead of parsing the element again.
+    """
+    parsed = F.from_xml("object_xml", attribute_schema(), _ELEMENT_OPTIONS)
+    rows = elements.select(*keep, F.inline(F.array(parsed)))
+    return rows.select(*keep, *[F.col(n.upper()).alias(n) for n in ATTRIBUTE_NAMES])
 
 
 def parse_objects(records: DataFrame, keep: list[str]) -> DataFrame:
     """One row per Object element of the landing table, ``keep`` columns first."""
     objects = records.where(is_object_element(F.col("object_xml")))
-    return objects.select(*keep, *object_attributes(F.col("object_xml")))
+    return with_attributes(objects, keep)
 
 
 def distinct_elements(records: DataFrame) -> DataFrame:
@@ -96,13 +101,22 @@ def read_release_files(spark: SparkSession, path: str) -> DataFrame:
         F.struct("_block", "_pos").alias("rec_no"),
         F.concat(F.lit("<Object "), body).alias("object_xml"),
     )
-    return elements.select("file_name", "rec_no", *object_attributes(F.col("object_xml")))
+    return with_attributes(elements, ["file_name", "rec_no"])
 
 
 # ---------------------------------------------------------------------------
 # Manifests
 
 
+def latest_manifests(parsed: DataFrame) -> DataFrame:
+    """One parsed manifest per version: the latest with an address, else the latest."""
+    rank = F.struct(F.col("url").isNotNull() & (F.col("url") != ""), F.col("fetched_at"))
+    best = parsed.where("version_id is not null").groupBy("version_id").agg(
+        F.max_by(F.struct("description", "release_date", "url", "error"), rank).alias("m")
+    )
+    return best.select("version_id", "m.*")
+
+
 def parse_manifests(manifests: DataFrame, complete: bool = False) -> DataFrame:
     """Version id, description, release date and download address of each fetched manifest.
 

@@ -20,6 +20,8 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("description", T.StringType()),
         T.StructField("release_date", T.DateType()),
         T.StructField("applied_date", T.DateType()),
+        # The folder of the snapshot that the release went into; null for what was applied elsewhere.
+        T.StructField("snapshot", T.StringType()),
     ]
 )
 
@@ -36,17 +38,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet write to ``path`` finished (its success marker exists)."""
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
 def write_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Write a snapshot partitioned by region code, unless a finished one is already there."""
-    spark = snapshot.sparkSession
-    if is_complete(spark, path):
-        return
-    snapshot.select(*ADDRESS_NAMES).write.mode("overwrite").partitionBy("regioncode").parquet(path)
+    """Write a snapshot, partitioned by region code, to a folder of its own."""
+    snapshot.select(*ADDRESS_NAMES).write.partitionBy("regioncode").parquet(path)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from gazetteer.functions import xml as X
 from gazetteer.operators import merge as M
+from gazetteer.plans import sync
 
 KEYS, VALUES = ["k"], ["v", "w"]
 
@@ -85,3 +86,23 @@ def test_xml_path_rule_and_malformed(spark):
     assert got[1] == ("x & y", "x & y,  s , x & y", " s , x & y")
     assert got[2] == (None, None, None)
     assert got[3] == (None, "", "")
+
+
+def test_only_single_root_documents_are_well_formed(spark):
+    # Small documents made up for this test, some broken on purpose.
+    cases = {
+        "<r/>": True, "<r/>junk": False, "<r/><r/>": False, "<r/><!-- note -->": True, "<r>": False, "": False,
+        '<?xml version="1.0"?>\n<r a="1">x</r>\n': True,
+    }
+    docs = spark.createDataFrame(list(cases.items()), "doc string, expected boolean")
+    assert docs.where(~X.well_formed(F.col("doc")).eqNullSafe(F.col("expected"))).collect() == []
+    assert docs.select(X.extract_all(F.col("doc"), "//r").alias("v")).where("v is null").count() == 4
+
+
+def test_records_of_all_containers_under_the_right_root(spark):
+    rec = lambda i: f"<Records><Record><RecId>{i}</RecId></Record></Records>"
+    docs = spark.createDataFrame(
+        [(1, f"<Export>{rec(1)}{rec(2)}</Export>"), (2, f"<Other>{rec(3)}</Other>"), (3, f"<Export>{rec(4)}</Export>junk")],
+        "doc_id long, doc_xml string",
+    )
+    assert [(r.doc_id, r.position, r.rec_id) for r in sync.shred_records(docs).orderBy("position").collect()] == [(1, 1, "1"), (1, 2, "2")]
