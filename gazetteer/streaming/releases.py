@@ -53,7 +53,8 @@ def release_stream(spark: SparkSession, folder: str, out: str | None = None) ->
     target = out or new_output_folder(spark, "release-stream")
     storage.copy_ledger(spark, read_table(spark, folder, "release_ledger"), f"{target}/ledger")
     schema = read_table(spark, folder, "release_records").schema
-    landed = spark.readStream.schema(schema).parquet(f"{folder}/release_records.parquet")
+    # A pattern fits the table as one file and as a folder of files.
+    landed = spark.readStream.schema(schema).parquet(f"{folder}/release_records*.parquet")
     initial = read_table(spark, folder, "addrobj").select(*ADDRESS_NAMES)
     stream_releases(landed, read_table(spark, folder, "release_manifests"), initial, target)
     last = current_snapshot(spark, f"{target}/ledger")
