@@ -113,6 +113,12 @@ def merge_runs(places: list[int], least: int, similarity: float) -> list[tuple[i
     return [(first, end) for first, end, _ in passages if end - first >= least]
 
 
+def _discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has written itself."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of ``least`` or more words that documents with a lower doc_id hold already.
 
@@ -134,6 +140,7 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
     runs_at = new_output_folder(spark, "runs")
     texts.join(by_doc, "doc_id").mapInArrow(_runs, "doc_id long, place int, run long").write.parquet(runs_at)
     runs = spark.read.parquet(runs_at)
+    _discard(spark, windows_at)  # the runs are written, so nothing reads the windows again
     first = runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").select("run", "earlier")
     again = runs.join(first, "run").where("earlier < doc_id")
     found = again.groupBy("doc_id").agg(F.collect_list(F.struct("place", "earlier")).alias("runs"))
