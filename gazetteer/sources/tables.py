@@ -38,3 +38,22 @@ def new_output_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``, beside the session's checkpoints."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/gazetteer-{job}/{uuid.uuid4().hex}"
+
+
+def write_once(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` to a new folder and read it back.
+
+    Its shuffle files are deleted as soon as it is written.  Otherwise they
+    fill the executors' disks until the Spark driver next collects garbage.
+    """
+    spark, setting = frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+    return spark.read.schema(frame.schema).parquet(path)
