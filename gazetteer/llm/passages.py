@@ -16,7 +16,7 @@ edit spoils up to five shingles, so there are too few edits to break all runs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazetteer.llm.words import SHINGLE, WORD, mixed, shingle_ids, word_ids
-from gazetteer.sources.tables import checkpoint_root, new_output_folder, read_table
+from gazetteer.sources.tables import new_output_folder, read_table, write_once
 
 RUN = 25
 SPAN = RUN - SHINGLE + 1  # shingles in a run
@@ -57,6 +57,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 values = _hashed(shingles, function + 1)
                 if found := compact_windows(values, SPAN):
                     start, low, end = np.array(found).T
+                    # A run with this minimum reaches no further than its own length to each side.
+                    start, end = np.maximum(start, low - SPAN + 1), np.minimum(end, low + SPAN)
                     ids.append(np.full(len(found), doc_id))
                     signatures.append(values[low].view(np.int64))
                     windows.append((function << 60) + (start << 30) + end)
@@ -73,26 +75,32 @@ def _structs(lists: pa.ListArray) -> Iterator[list[np.ndarray]]:
         yield [f[end - length : end] for f in fields]
 
 
+RUNS = "doc_id long, text_hash long, place array<int>, start array<int>, end array<int>, run array<long>"
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, place and hash of each run of words inside the overlap of all functions' windows."""
+    """For each text the runs of words inside the overlap of all functions' windows: first word, place in the text and hash."""
+    kinds = [pa.int64(), pa.int64(), *[pa.list_(pa.int32())] * 3, pa.list_(pa.int64())]
     for batch in batches:
-        ids, places, hashes = [], [], []
-        for doc_id, text, (window,) in zip(batch.column("doc_id").to_pylist(), batch.column("text"), _structs(batch.column("windows"))):
+        found = []
+        keys = zip(batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist())
+        for key, text, (window,) in zip(keys, batch.column("text"), _structs(batch.column("windows"))):
+            text = text.as_py()
+            shingles = shingle_ids(word_ids(text))
             function, start, end = window >> 60, window >> 30 & 2**30 - 1, window & 2**30 - 1
-            shingles = shingle_ids(word_ids(text.as_py()))
+            fits = end <= len(shingles)  # another text of the same doc_id may be longer
             covered = np.zeros((FUNCTIONS, len(shingles) + 1), np.int32)
-            np.add.at(covered, (function, start), 1)
-            np.add.at(covered, (function, end), -1)
+            np.add.at(covered, (function[fits], start[fits]), 1)
+            np.add.at(covered, (function[fits], end[fits]), -1)
             inside = np.append(0, np.cumsum((np.cumsum(covered, 1)[:, :-1] > 0).all(0)))
             place = np.flatnonzero(inside[SPAN:] - inside[:-SPAN] == SPAN)
             if len(place):
                 # Shingles five words apart spell out the run.
                 run = sum((_hashed(shingles, k + 7)[place + min(k, SPAN - 1)] for k in range(0, SPAN + SHINGLE - 1, SHINGLE)), np.uint64(0))
-                ids.append(np.full(len(place), doc_id))
-                places.append(place.astype(np.int32))
-                hashes.append(mixed(run).view(np.int64))
-        columns = [pa.array(np.concatenate(c) if c else [], k) for c, k in ((ids, pa.int64()), (places, pa.int32()), (hashes, pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "run"])
+                first, last = np.array(word_places(text), np.int32).T
+                found.append((*key, place.astype(np.int32), first[place], last[place + RUN - 1], mixed(run).view(np.int64)))
+        columns = [pa.array(c, k) for c, k in zip(zip(*found) if found else [()] * 6, kinds)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "place", "start", "end", "run"])
 
 
 def merge_runs(places: list[int], least: int, similarity: float) -> list[tuple[int, int]]:
@@ -119,47 +127,60 @@ def _discard(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def _spans(least: int, similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns the repeated runs of each text into its passages."""
+    names = ["doc_id", "first_word", "n_words", "start", "end", "earlier", "text_hash"]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64()]
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            keys = zip(batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist())
+            texts = zip(*(batch.column(k) for k in ("place", "start", "end", "run")))
+            for (doc_id, text_hash), text, (known, source) in zip(keys, texts, _structs(batch.column("repeated"))):
+                place, start, end, run = (k.values.to_numpy() for k in text)
+                order = np.argsort(known)
+                at = order[np.minimum(np.searchsorted(known, run, sorter=order), len(known) - 1)]
+                again = known[at] == run
+                place, start, end, source = place[again], start[again], end[again], source[at[again]]
+                for a, b in merge_runs(place.tolist(), least, similarity):
+                    own = slice(*np.searchsorted(place, (a, b)))
+                    rows.append((doc_id, a, b - a, start[own][0], end[own][-1], np.unique(source[own]).tolist(), text_hash))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 7, kinds)], names)
+
+    return spans
+
+
 def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of ``least`` or more words that documents with a lower doc_id hold already.
 
     One row per passage: doc_id, first_word, n_words, start and end (code
-    points in the text) and earlier, the doc_ids where its runs occur first.
+    points in the text), earlier, the doc_ids where its runs occur first, and
+    text_hash, which tells apart different texts that share a doc_id.
     The first document of a passage keeps it and has no row, and repeats
-    within one document do not count.  Null texts have no passages; rows
+    within one doc_id do not count.  Null texts have no passages; rows
     without a doc_id are left out.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    windows_at = new_output_folder(spark, "windows")
-    texts.mapInArrow(_windows, "doc_id long, signature long, window long").write.parquet(windows_at)
-    windows = spark.read.parquet(windows_at)
+    windows_at, shared_at, runs_at = (new_output_folder(spark, k) for k in ("windows", "shared-windows", "runs"))
+
+    windows = write_once(texts.mapInArrow(_windows, "doc_id long, signature long, window long"), windows_at)
     met = windows.groupBy("signature").agg(F.min("doc_id").alias("one"), F.max("doc_id").alias("other")).where("one < other")
-    shared = windows.join(met.select("signature"), "signature", "left_semi")
-    by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("window")).alias("windows"))
-    checkpoint_root(spark)
-    runs_at = new_output_folder(spark, "runs")
-    texts.join(by_doc, "doc_id").mapInArrow(_runs, "doc_id long, place int, run long").write.parquet(runs_at)
-    runs = spark.read.parquet(runs_at)
-    _discard(spark, windows_at)  # the runs are written, so nothing reads the windows again
-    first = runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").select("run", "earlier")
-    again = runs.join(first, "run").where("earlier < doc_id")
-    found = again.groupBy("doc_id").agg(F.collect_list(F.struct("place", "earlier")).alias("runs"))
+    shared = write_once(windows.join(met.select("signature"), "signature", "left_semi").select("doc_id", "window"), shared_at)
+    _discard(spark, windows_at)
 
-    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "first_word", "n_words", "start", "end", "earlier"]
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-        for batch in batches:
-            rows = []
-            for doc_id, text, (place, source) in zip(batch.column("doc_id").to_pylist(), batch.column("text"), _structs(batch.column("runs"))):
-                if passages := merge_runs(place.tolist(), least, similarity):
-                    places = word_places(text.as_py())
-                    for a, b in passages:
-                        earlier = np.unique(source[(place >= a) & (place < b)]).tolist()
-                        rows.append((doc_id, a, b - a, places[a][0], places[b - 1][1], earlier))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, kinds)], names)
+    by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("window")).alias("windows"))
+    candidates = texts.withColumn("text_hash", F.xxhash64("text")).join(by_doc, "doc_id")
+    runs = write_once(candidates.mapInArrow(_runs, RUNS), runs_at)
+    _discard(spark, shared_at)
 
-    schema = "doc_id long, first_word int, n_words int, start long, end long, earlier array<long>"
-    return texts.join(found, "doc_id").mapInArrow(spans, schema)
+    each = runs.select("doc_id", F.explode("run").alias("run"))
+    first = each.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").select("run", "earlier")
+    again = write_once(each.join(first, "run").where("earlier < doc_id"), new_output_folder(spark, "repeated-runs"))
+    found = runs.join(again.groupBy("doc_id").agg(F.collect_list(F.struct("run", "earlier")).alias("repeated")), "doc_id")
+    schema = "doc_id long, first_word int, n_words int, start long, end long, earlier array<long>, text_hash long"
+    return found.mapInArrow(_spans(least, similarity), schema)
 
 
 def word_places(text: str) -> list[tuple[int, int]]:
@@ -174,13 +195,13 @@ def word_places(text: str) -> list[tuple[int, int]]:
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` without those passages; other text, and all other columns but n_chars, stay as they are."""
-    spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cut"))
+    spans = passages.groupBy(F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cut"))
     pieces = F.concat(
         F.transform("_cut", lambda s, i: F.struct(F.when(i == 0, F.lit(0)).otherwise(F.get("_cut", i - 1)["end"]).alias("a"), s["start"].alias("b"))),
         F.array(F.struct(F.element_at("_cut", -1)["end"].alias("a"), F.char_length("text").cast("long").alias("b"))),
     )
     text = F.array_join(F.transform(pieces, lambda p: F.substring("text", (p["a"] + 1).cast("int"), (p["b"] - p["a"]).cast("int"))), "")
-    cut = docs.join(spans, "doc_id", "left").withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(text))
+    cut = docs.join(spans, (docs.doc_id == spans["_of"]) & (F.xxhash64(docs.text) == spans["_hash"]), "left").withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(text))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(F.char_length("text")))
     return cut.select(*docs.columns)
