@@ -16,6 +16,7 @@ edit spoils up to five shingles, so there are too few edits to break all runs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ from gazetteer.sources.tables import new_output_folder, read_table, write_once
 RUN = 25
 SPAN = RUN - SHINGLE + 1  # shingles in a run
 FUNCTIONS = 2
+_TURNS = re.compile(f"({WORD.pattern})")
 
 
 def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]]:
@@ -97,7 +99,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(place):
                 # Shingles five words apart spell out the run.
                 run = sum((_hashed(shingles, k + 7)[place + min(k, SPAN - 1)] for k in range(0, SPAN + SHINGLE - 1, SHINGLE)), np.uint64(0))
-                first, last = np.array(word_places(text), np.int32).T
+                first, last = word_places(text)
                 found.append((*key, place.astype(np.int32), first[place], last[place + RUN - 1], mixed(run).view(np.int64)))
         columns = [pa.array(c, k) for c, k in zip(zip(*found) if found else [()] * 6, kinds)]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "place", "start", "end", "run"])
@@ -183,14 +185,16 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
     return found.mapInArrow(_spans(least, similarity), schema)
 
 
-def word_places(text: str) -> list[tuple[int, int]]:
-    """Where each word stands in the original text, even if lower-casing changes its length."""
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word in the original text, even if lower-casing changes its length."""
     lowered = text.lower()
-    spans = [m.span() for m in WORD.finditer(lowered)]
+    # Gaps and words take turns, a gap first.
+    ends = np.cumsum(np.fromiter(map(len, _TURNS.split(lowered)), np.int32), dtype=np.int32)
+    start, end = ends[:-1:2], ends[1::2]
     if len(lowered) == len(text):
-        return spans
-    origin = np.repeat(np.arange(len(text)), [len(c.lower()) for c in text])
-    return [(int(origin[a]), int(origin[b - 1]) + 1) for a, b in spans]
+        return start, end
+    origin = np.repeat(np.arange(len(text), dtype=np.int32), [len(c.lower()) for c in text])
+    return origin[start], origin[end - 1] + 1
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
