@@ -128,6 +128,15 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert WORD.findall(cut[1]) == prose(1, 80) + prose(11, 40)
 
 
+def test_texts_that_share_a_doc_id_lose_only_their_own_passages(spark):
+    shared = prose(50, 70)
+    first, other, repeat = " ".join(shared + prose(1, 30)), " ".join(prose(2, 400)), " ".join(prose(3, 20) + shared)
+    docs = spark.createDataFrame([(1, first), (2, other), (2, repeat), (2, repeat), (None, repeat)], "doc_id long, text string")
+    cut = [(r.doc_id, r.text.strip()) for r in corpus.cut_repeated_passages(spark, docs, "").collect()]
+    short = (2, " ".join(prose(3, 20)))
+    assert sorted(cut, key=str) == sorted([(1, first), (2, other), short, short, (None, repeat)], key=str)
+
+
 def test_contamination_finds_windows_and_short_items(spark):
     item = prose(70, 30)
     texts = [" ".join(prose(1, 50) + item[5:18] + prose(2, 50)), " ".join(prose(3, 50) + item[5:17] + prose(4, 50)), "Ja, NEIN und so", None, "", " ".join(item)]
