@@ -25,13 +25,13 @@ GRAM = 5
 AROUND = WINDOW - GRAM  # words to each side that can belong to the same window
 # A fingerprint holds 32 bits of hash and, below them, its place in the text.
 PLACES = 2**31
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words_of(text: Column) -> Column:
     """The words of a text: runs of digits, letters a to z and all letters beyond ASCII."""
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit(f"({WORD})"))
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), GAP), "")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -44,16 +44,27 @@ def _places(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), (count - 1).cast("int"))).otherwise(F.array().cast("array<int>"))
 
 
-def _fingerprints(words: Column) -> Column:
-    """Structs of hash, place, and the words before (nearest first), inside and after each kept gram."""
+def _shifted(one: Column, other: Column, by: int, join: Callable[[Column, Column], Column]) -> Column:
+    """``join`` of each element of ``one`` and the element of ``other`` that stands ``by`` places further."""
+    count = F.greatest(F.size(other) - by, F.lit(0))
+    return F.zip_with(F.slice(one, F.lit(1), count), F.slice(other, F.lit(by + 1), count), lambda a, b: join(a, b))
+
+
+def _joined(values: Column, join: Callable[[Column, Column], Column], doublings: int) -> Column:
+    """``join`` over each run of ``2**doublings + 1`` elements, from runs of half that length."""
 
-    def gram(at: Column) -> Column:
-        hashed = F.xxhash64(*[F.get(words, at + k) for k in range(GRAM)])
-        return F.shiftleft(F.shiftright(hashed, 32), 31) + at
+    def double(runs: Column, length: int) -> Column:
+        if length == 2**doublings:
+            return _shifted(runs, values, length, join)
+        return _let(_shifted(runs, runs, length, join), lambda longer: double(longer, 2 * length))
 
-    def kept(grams: Column) -> Column:
-        windows = _places(F.size(grams) - AROUND)
-        return F.array_distinct(F.transform(windows, lambda i: F.array_min(F.slice(grams, i + 1, AROUND + 1))))
+    return double(values, 1)
+
+
+def _fingerprints(words: Column) -> Column:
+    """Structs of hash, place, and the words before (nearest first), inside and after each kept gram."""
+    grams = _joined(words, F.xxhash64, 2)
+    marks = F.transform(grams, lambda hashed, at: F.shiftleft(F.shiftright(hashed, 32), 31) + at)
 
     def around(mark: Column) -> Column:
         at = F.pmod(mark, F.lit(PLACES)).cast("int")
@@ -66,7 +77,8 @@ def _fingerprints(words: Column) -> Column:
             F.slice(words, at + GRAM + 1, AROUND).alias("after"),
         )
 
-    return F.transform(_let(F.transform(_places(F.size(words) - GRAM + 1), gram), kept), around)
+    kept = F.array_distinct(_let(marks, lambda m: _joined(m, F.least, 3)))
+    return F.transform(kept, around)
 
 
 def _short(words: Column, length: int) -> Column:
@@ -103,10 +115,11 @@ def contaminated_stretches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", (F.col("place") - F.col("left")).alias("first"), (F.col("place") + GRAM + F.col("right")).alias("end"), "item_id"
     )
     lengths = [r[0] for r in items.where(F.size("words") < WINDOW).select(F.size("words")).distinct().collect()]
-    for length in sorted(lengths):
-        whole = items.where(F.size("words") == length).select("item_id", F.xxhash64(F.lit(length), "words").alias("hash"))
-        short = own.select("doc_id", F.inline(_short(F.col("words"), length))).join(bounded_broadcast(whole), "hash")
-        found = found.union(short.select("doc_id", F.col("place").alias("first"), F.col("place") + length, "item_id"))
+    if lengths:
+        short = items.where(F.size("words") < WINDOW).select("item_id", F.size("words").alias("length"), F.xxhash64(F.size("words"), "words").alias("hash"))
+        runs = F.flatten(F.array(*[_short(F.col("words"), n) for n in sorted(lengths)]))
+        hits = own.select("doc_id", F.inline(runs)).join(bounded_broadcast(short), "hash")
+        found = found.union(hits.select("doc_id", F.col("place").alias("first"), F.col("place") + F.col("length"), "item_id"))
     return found
 
 

@@ -147,6 +147,28 @@ def test_contamination_finds_windows_and_short_items(spark):
     ]
 
 
+def test_contamination_equals_a_search_for_every_window(spark):
+    rng = random.Random(5)
+    draw = lambda n: [rng.choice(["ab", "É", "é", "7x", "Zu"]) for _ in range(n)]
+    items = [draw(n) for n in (1, 4, 5, 9, 12, 13, 14, 20, 40)] + [["rare"]]
+    texts = [draw(rng.randrange(60)) + rng.choice(items)[:15] + draw(5) for _ in range(60)]
+    low = lambda words: ["É" if w == "É" else w.lower() for w in words]
+    expected = []
+    for text in map(low, texts):
+        hit, found = set(), set()
+        for k, item in enumerate(map(low, items)):
+            size = min(13, len(item))
+            windows = {tuple(item[i : i + size]) for i in range(len(item) - size + 1)}
+            for at in range(len(text) - size + 1):
+                if tuple(text[at : at + size]) in windows:
+                    hit.update(range(at, at + size))
+                    found.add(k)
+        expected.append((len(text), len(hit), len(found)))
+    benchmark = spark.createDataFrame([(k, "; ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    rows = decontamination.contamination(documents(spark, ["\n- ".join(t) + "." for t in texts]), benchmark).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_hit, r.n_items) for r in rows] == expected
+
+
 def test_digest_likeness_and_next_document(spark):
     texts = [" ".join(prose(i, 50)) for i in range(9)] + ["", None, "ab"]
     rows = digests.compare_with_next(documents(spark, texts)).collect()
