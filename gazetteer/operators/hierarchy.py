@@ -165,6 +165,16 @@ def walk_ends(walk: DataFrame, walk_key: str = "walk_id") -> DataFrame:
     )
 
 
+def parent_rows(addresses: DataFrame) -> DataFrame:
+    """The rows that some row names as its parent.
+
+    They are a small part of the registry, yet hold every chain above its rows,
+    so walks over all addresses follow these alone and attach the rest at the end.
+    """
+    named = addresses.select(F.col("parentguid").alias("aoguid")).where("aoguid is not null").distinct()
+    return addresses.join(named, "aoguid", "left_semi")
+
+
 def ancestors(requests: DataFrame, nodes: DataFrame, request_key: str = "request_id") -> DataFrame:
     """Each request's start object and all its ancestors, one row per hop.
 
@@ -277,12 +287,11 @@ def region_utc_offset(addresses: DataFrame, offsets: DataFrame) -> DataFrame:
     offsets are one row per region, a bounded dimension that is broadcast
     after its size is checked.
     """
-    fields = ["aoguid", "parentguid"]
-    starts = addresses.select(F.col("id").alias("walk_id"), *fields)
-    ends = walk_ends(walk_up(starts, addresses, fields))
-    roots = ends.select(
-        F.col("walk_id").alias("id"),
-        F.when(F.col("end") == "root", F.col("last_aoguid")).alias("root_aoguid"),
+    parents = parent_rows(addresses).select(F.col("aoguid").alias("walk_id"), "aoguid", "parentguid")
+    ends = walk_ends(walk_up(parents, parents, ["aoguid", "parentguid"])).where(F.col("end") == "root")
+    above = ends.select(F.col("walk_id").alias("parentguid"), F.col("last_aoguid").alias("_root"))
+    roots = addresses.select("id", "aoguid", "parentguid").join(above, "parentguid", "left").select(
+        "id", F.when(F.col("parentguid").isNull(), F.col("aoguid")).otherwise(F.col("_root")).alias("root_aoguid")
     )
     dim = bounded_broadcast(offsets.select(F.col("aoguid").alias("root_aoguid"), "utc_hour"))
     return roots.join(dim, "root_aoguid", "left").select("id", "root_aoguid", F.col("utc_hour").cast("int"))
@@ -300,30 +309,31 @@ def orphan_check(addresses: DataFrame) -> DataFrame:
 
 def cycle_check(addresses: DataFrame) -> DataFrame:
     """Rows whose parent chain loops; ``on_cycle`` when the row itself is reached again."""
-    fields = ["aoguid", "parentguid"]
-    starts = addresses.select(F.col("id").alias("walk_id"), *fields)
-    ends = walk_ends(walk_up(starts, addresses, fields))
-    return ends.where(F.col("end") == "revisit").select(
-        F.col("walk_id").alias("id"),
-        F.col("start_aoguid").alias("aoguid"),
-        (F.col("last_parentguid") == F.col("start_aoguid")).alias("on_cycle"),
+    parents = parent_rows(addresses).select(F.col("aoguid").alias("walk_id"), "aoguid", "parentguid")
+    looping = walk_ends(walk_up(parents, parents, ["aoguid", "parentguid"])).where(F.col("end") == "revisit").select(
+        F.col("walk_id").alias("_guid"), (F.col("last_parentguid") == F.col("start_aoguid")).alias("_again")
+    )
+    # A row on a loop is a parent itself; all others only lead there.
+    led = addresses.select("id", "aoguid", "parentguid").join(looping.select(F.col("_guid").alias("parentguid")), "parentguid")
+    return led.join(looping, F.col("aoguid") == F.col("_guid"), "left").select(
+        "id", "aoguid", F.coalesce("_again", F.lit(False)).alias("on_cycle")
     )
 
 
 def full_addresses(addresses: DataFrame, seeds: DataFrame) -> DataFrame:
     """Root-first 'name type' text of each seed's whole chain and the chain's length."""
     fields = ["aoguid", "parentguid", "formalname", "shortname"]
-    starts = seeds.select(F.col("id").alias("walk_id"), *fields)
-    walk = walk_up(starts, addresses, fields)
-    pieces = F.sort_array(
-        F.collect_list(F.struct((-F.col("hop")).alias("k"), F.concat("formalname", F.lit(" "), "shortname").alias("p")))
-    )
-    folded = walk.groupBy("walk_id").agg(
-        pieces.alias("_p"), F.count(F.lit(1)).cast("int").alias("depth"), F.min_by("aoguid", "hop").alias("aoguid")
-    )
-    return folded.select(
-        F.col("walk_id").alias("id"), "aoguid", F.array_join(F.col("_p.p"), ", ").alias("full_address"), "depth"
-    )
+    parents = parent_rows(addresses).select(F.col("aoguid").alias("walk_id"), *fields)
+    piece = F.concat("formalname", F.lit(" "), "shortname")
+    chains = walk_up(parents, parents, fields).groupBy("walk_id").agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("hop")).alias("k"), piece.alias("p")))).alias("_p")
+    ).select("walk_id", F.col("_p.p").alias("pieces"))
+    own = chains.select(F.col("walk_id").alias("aoguid"), F.col("pieces").alias("_own"))
+    above = chains.select(F.col("walk_id").alias("parentguid"), F.col("pieces").alias("_above"))
+    # A parent has its own chain, which on a loop differs from its parent's with one more piece.
+    lines = seeds.select("id", *fields).join(own, "aoguid", "left").join(above, "parentguid", "left")
+    lines = lines.withColumn("_p", F.coalesce("_own", F.concat("_above", F.array(piece)), F.array(piece)))
+    return lines.select("id", "aoguid", F.array_join("_p", ", ").alias("full_address"), F.size("_p").alias("depth"))
 
 
 def scoped_path(history: DataFrame, ancestors: int = 3) -> DataFrame:
