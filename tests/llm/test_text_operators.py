@@ -116,6 +116,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root))
 
 
+@pytest.mark.parametrize("tile", [512, 7])
+def test_variants_of_one_text_are_linked_through_it(spark, monkeypatch, tile):
+    monkeypatch.setattr(near_duplicates, "TILE", tile)
+    base = prose(90, 200)
+    variants = [[("x" + w if k % 50 == i % 50 else w) for k, w in enumerate(base)] for i in range(5, 45)]
+    texts = [" ".join(words) for words in [*variants, base]]
+    rows = near_duplicates.near_duplicates(documents(spark, texts)).orderBy("doc_id").collect()
+    assert {r.class_id for r in rows} == {0} and [r.links for r in rows] == [1] * 40 + [40]
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark):
     shared = prose(50, 70)
     texts = [" ".join(prose(i, 80) + shared + prose(i + 10, 40)) for i in range(4)]
