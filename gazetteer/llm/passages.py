@@ -12,6 +12,9 @@ those stretches alone every run of ``RUN`` words is compared exactly.
 A passage of 50 or more words that is similar by 0.8 or more in five-word
 shingles to an earlier one shares at least ``RUN`` words in a row with it: an
 edit spoils up to five shingles, so there are too few edits to break all runs.
+The runs are seeds: from each stretch of them, the words to both sides are
+compared with those of the earlier document, and the passage goes on over
+edits as long as it stays similar to its counterpart there.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from gazetteer.sources.tables import new_output_folder, read_table, write_once
 RUN = 25
 SPAN = RUN - SHINGLE + 1  # shingles in a run
 FUNCTIONS = 2
+AROUND = 64  # words compared beside a stretch; a similar text further on has a run of its own
+REACH = 16  # longest edit in words, on either side
 _TURNS = re.compile(f"({WORD.pattern})")
 
 
@@ -77,18 +82,23 @@ def _structs(lists: pa.ListArray) -> Iterator[list[np.ndarray]]:
         yield [f[end - length : end] for f in fields]
 
 
-RUNS = "doc_id long, text_hash long, place array<int>, start array<int>, end array<int>, run array<long>"
+RUNS = "doc_id long, text_hash long, place array<int>, run array<long>"
+
+
+def _run_ids(shingles: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """A hash for the run of words at each place; shingles five words apart spell it out."""
+    run = sum((_hashed(shingles, k + 7)[place + min(k, SPAN - 1)] for k in range(0, SPAN + SHINGLE - 1, SHINGLE)), np.uint64(0))
+    return mixed(run).view(np.int64)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text the runs of words inside the overlap of all functions' windows: first word, place in the text and hash."""
-    kinds = [pa.int64(), pa.int64(), *[pa.list_(pa.int32())] * 3, pa.list_(pa.int64())]
+    """For each text the runs of words inside the overlap of all functions' windows: first word and hash."""
+    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())]
     for batch in batches:
         found = []
         keys = zip(batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist())
         for key, text, (window,) in zip(keys, batch.column("text"), _structs(batch.column("windows"))):
-            text = text.as_py()
-            shingles = shingle_ids(word_ids(text))
+            shingles = shingle_ids(word_ids(text.as_py()))
             function, start, end = window >> 60, window >> 30 & 2**30 - 1, window & 2**30 - 1
             fits = end <= len(shingles)  # another text of the same doc_id may be longer
             covered = np.zeros((FUNCTIONS, len(shingles) + 1), np.int32)
@@ -97,30 +107,91 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             inside = np.append(0, np.cumsum((np.cumsum(covered, 1)[:, :-1] > 0).all(0)))
             place = np.flatnonzero(inside[SPAN:] - inside[:-SPAN] == SPAN)
             if len(place):
-                # Shingles five words apart spell out the run.
-                run = sum((_hashed(shingles, k + 7)[place + min(k, SPAN - 1)] for k in range(0, SPAN + SHINGLE - 1, SHINGLE)), np.uint64(0))
-                first, last = word_places(text)
-                found.append((*key, place.astype(np.int32), first[place], last[place + RUN - 1], mixed(run).view(np.int64)))
-        columns = [pa.array(c, k) for c, k in zip(zip(*found) if found else [()] * 6, kinds)]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "place", "start", "end", "run"])
+                found.append((*key, place.astype(np.int32), _run_ids(shingles, place)))
+        columns = [pa.array(c, k) for c, k in zip(zip(*found) if found else [()] * 4, kinds)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "place", "run"])
+
 
+STRETCHES = "doc_id long, text_hash long, first int, end int, earlier long, head int, tail int, head_run long, tail_run long"
 
-def merge_runs(places: list[int], least: int, similarity: float) -> list[tuple[int, int]]:
-    """Join repeated runs (by their first word) into passages of ``least`` words or more, as (first, end) words.
 
-    Neighbouring runs belong together while ``similarity`` of the words are repeated.
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches (first, end) of repeated runs without a gap, one row for each earlier document, with its first and last run there."""
+    names = [c.split()[0] for c in STRETCHES.split(", ")]
+    kinds = [pa.int32() if c.endswith("int") else pa.int64() for c in STRETCHES.split(", ")]
+    for batch in batches:
+        rows = []
+        keys = zip(batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist())
+        for key, place, run, (known, source) in zip(keys, batch.column("place"), batch.column("run"), _structs(batch.column("repeated"))):
+            place, run, order = place.values.to_numpy(), run.values.to_numpy(), np.argsort(known)
+            at = order[np.minimum(np.searchsorted(known, run, sorter=order), len(known) - 1)]
+            again = known[at] == run
+            place, run, source = place[again], run[again], source[at[again]]
+            for part in np.split(np.arange(len(place)), np.flatnonzero(np.diff(place) != 1) + 1):
+                for earlier in np.unique(source[part]):
+                    head, tail = part[source[part] == earlier][[0, -1]]
+                    rows.append((*key, place[part[0]], place[part[-1]] + RUN, earlier, place[head], place[tail], run[head], run[tail]))
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 9, kinds)], names)
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words before (nearest first) and after each wanted run of a text."""
+    for batch in batches:
+        found = []
+        for earlier, text, runs in zip(batch.column("earlier").to_pylist(), batch.column("text"), batch.column("runs")):
+            words = word_ids(text.as_py())
+            if len(words) >= RUN:
+                own, places = np.unique(_run_ids(shingle_ids(words), np.arange(len(words) - RUN + 1)), return_index=True)
+                _, at, _ = np.intersect1d(own, runs.values.to_numpy(), return_indices=True)
+                for run, place in zip(own[at], places[at]):
+                    before, after = words[max(place - AROUND, 0) : place][::-1], words[place + RUN : place + RUN + AROUND]
+                    found.append((earlier, run, before.view(np.int64), after.view(np.int64)))
+        kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found) if found else [()] * 4, kinds)], ["earlier", "run", "before", "after"])
+
+
+def shared_blocks(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int]]:
+    """Blocks of equal words from the start on, each as the words skipped in ``own`` and in ``other`` before it, and its length.
+
+    The first block skips none and may be empty; the others have a shingle or more.
     """
-    passages: list[list[int]] = []
-    for place in sorted(places):
-        end = place + RUN
-        if passages:
-            first, last, known = passages[-1]
-            now = known + end - max(place, last)
-            if now >= similarity * (end - first):
-                passages[-1] = [first, end, now]
-                continue
-        passages.append([place, end, RUN])
-    return [(first, end) for first, end, _ in passages if end - first >= least]
+    ours, theirs, blocks, i, j, skipped = shingle_ids(own), shingle_ids(other), [], 0, 0, (0, 0)
+    while True:
+        n = min(len(own) - i, len(other) - j)
+        differs = np.flatnonzero(own[i : i + n] != other[j : j + n])
+        length = int(differs[0]) if len(differs) else n
+        blocks.append((*skipped, length))
+        i, j = i + length, j + length
+        met = np.argwhere(np.equal.outer(ours[i : i + REACH + 1], theirs[j : j + REACH + 1]))
+        if not len(met) or min(len(own) - i, len(other) - j) < SHINGLE:
+            return blocks
+        skipped = tuple(met[met.sum(1).argmin()].tolist())
+        i, j = i + skipped[0], j + skipped[1]
+
+
+def alike(lengths: list[int], gaps: list[tuple[int, int]], least: int, similarity: float) -> bool:
+    """Whether shared blocks of these lengths, with these gaps between them, make similar passages."""
+
+    def near(blocks: list[int], between: list[tuple[int, int]]) -> bool:
+        shared = sum(n - SHINGLE + 1 for n in blocks)
+        both = sum(2 * n for n in blocks) + sum(map(sum, between)) - 2 * (SHINGLE - 1)
+        return shared >= similarity * (both - shared)
+
+    return near(lengths, gaps)
+
+
+def extended(left: list[tuple[int, int, int]], known: int, right: list[tuple[int, int, int]], least: int, similarity: float) -> tuple[int, int]:
+    """How many words to the left and right of ``known`` shared ones belong to the longest similar passage."""
+    known += left[0][2] + right[0][2]
+    best = (left[0][2], right[0][2])
+    for a in range(1, len(left) + 1):
+        for b in range(1, len(right) + 1):
+            words = tuple(sum(skipped + n for skipped, _, n in side) for side in (left[:a], right[:b]))
+            lengths = [n for *_, n in left[a - 1 : 0 : -1]] + [known] + [n for *_, n in right[1:b]]
+            gaps = [(x, y) for x, y, _ in left[a - 1 : 0 : -1] + right[1:b]]
+            if sum(words) > sum(best) and alike(lengths, gaps, least, similarity):
+                best = words
+    return best
 
 
 def _discard(spark: SparkSession, folder: str) -> None:
@@ -130,31 +201,39 @@ def _discard(spark: SparkSession, folder: str) -> None:
 
 
 def _spans(least: int, similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turns the repeated runs of each text into its passages."""
+    """Turns the stretches of each text into its passages."""
     names = ["doc_id", "first_word", "n_words", "start", "end", "earlier", "text_hash"]
     kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64()]
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            keys = zip(batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist())
-            texts = zip(*(batch.column(k) for k in ("place", "start", "end", "run")))
-            for (doc_id, text_hash), text, (known, source) in zip(keys, texts, _structs(batch.column("repeated"))):
-                place, start, end, run = (k.values.to_numpy() for k in text)
-                order = np.argsort(known)
-                at = order[np.minimum(np.searchsorted(known, run, sorter=order), len(known) - 1)]
-                again = known[at] == run
-                place, start, end, source = place[again], start[again], end[again], source[at[again]]
-                for a, b in merge_runs(place.tolist(), least, similarity):
-                    own = slice(*np.searchsorted(place, (a, b)))
-                    rows.append((doc_id, a, b - a, start[own][0], end[own][-1], np.unique(source[own]).tolist(), text_hash))
+            for doc_id, text_hash, text, stretches in zip(*(batch.column(k) for k in ("doc_id", "text_hash", "text", "stretches"))):
+                words, found = word_ids(text.as_py()), []
+                for s in stretches.as_py():
+                    head, tail = s["head"], s["tail"] + RUN
+                    before, after = (np.array(s[k] or [], np.int64).view(np.uint64) for k in ("before", "after"))
+                    left = shared_blocks(words[max(head - AROUND, 0) : head][::-1], before)
+                    right = shared_blocks(words[tail : tail + AROUND], after)
+                    more = extended(left, tail - head, right, least, similarity)
+                    found += [(a, b, s["earlier"]) for a, b in ((s["first"], s["end"]), (head - more[0], tail + more[1])) if b - a >= least]
+                passages: list[tuple[int, int, set[int]]] = []
+                for a, b, earlier in sorted(found):
+                    if passages and a < passages[-1][1]:
+                        first, end, known = passages.pop()
+                        passages.append((first, max(end, b), known | {earlier}))
+                    else:
+                        passages.append((a, b, {earlier}))
+                if passages:
+                    start, end = word_places(text.as_py())
+                    rows += [(doc_id.as_py(), a, b - a, start[a], end[b - 1], sorted(earlier), text_hash.as_py()) for a, b, earlier in passages]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 7, kinds)], names)
 
     return spans
 
 
 def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8) -> DataFrame:
-    """Passages of ``least`` or more words that documents with a lower doc_id hold already.
+    """Passages of ``least`` or more words that documents with a lower doc_id hold already, equal or similar.
 
     One row per passage: doc_id, first_word, n_words, start and end (code
     points in the text), earlier, the doc_ids where its runs occur first, and
@@ -181,8 +260,17 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
     first = each.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").select("run", "earlier")
     again = write_once(each.join(first, "run").where("earlier < doc_id"), new_output_folder(spark, "repeated-runs"))
     found = runs.join(again.groupBy("doc_id").agg(F.collect_list(F.struct("run", "earlier")).alias("repeated")), "doc_id")
+    stretches = write_once(found.mapInArrow(_stretches, STRETCHES), new_output_folder(spark, "stretches"))
+
+    wanted = stretches.select("earlier", F.explode(F.array("head_run", "tail_run")).alias("run")).groupBy("earlier").agg(F.collect_set("run").alias("runs"))
+    sources = texts.withColumnRenamed("doc_id", "earlier").join(wanted, "earlier")
+    beside = sources.mapInArrow(_surroundings, "earlier long, run long, before array<long>, after array<long>")
+    beside = write_once(beside, new_output_folder(spark, "surroundings")).dropDuplicates(["earlier", "run"])
+    seeds = stretches.join(beside.select("earlier", F.col("run").alias("head_run"), "before"), ["earlier", "head_run"], "left")
+    seeds = seeds.join(beside.select("earlier", F.col("run").alias("tail_run"), "after"), ["earlier", "tail_run"], "left")
+    seeds = seeds.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "end", "earlier", "head", "tail", "before", "after")).alias("stretches"))
     schema = "doc_id long, first_word int, n_words int, start long, end long, earlier array<long>, text_hash long"
-    return found.mapInArrow(_spans(least, similarity), schema)
+    return texts.withColumn("text_hash", F.xxhash64("text")).join(seeds, ["doc_id", "text_hash"]).mapInArrow(_spans(least, similarity), schema)
 
 
 def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:

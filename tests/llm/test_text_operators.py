@@ -138,6 +138,14 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert WORD.findall(cut[1]) == prose(1, 80) + prose(11, 40)
 
 
+def test_passages_go_on_over_edits(spark):
+    shared, short = prose(60, 74), prose(61, 50)
+    change = lambda words, at: [*words[:at], "changed", *words[at + 1 :]]
+    texts = [prose(1, 80) + shared + prose(2, 80) + short, prose(3, 90) + change(shared, 24) + prose(4, 30), prose(5, 20) + change(short, 25) + prose(6, 40)]
+    found = passages.repeated_passages(documents(spark, map(" ".join, texts))).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.first_word, r.n_words, r.earlier) for r in found] == [(1, 90, 74, [0]), (2, 20, 50, [0])]
+
+
 def test_texts_that_share_a_doc_id_lose_only_their_own_passages(spark):
     shared = prose(50, 70)
     first, other, repeat = " ".join(shared + prose(1, 30)), " ".join(prose(2, 400)), " ".join(prose(3, 20) + shared)
