@@ -170,14 +170,18 @@ def shared_blocks(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int, in
 
 
 def alike(lengths: list[int], gaps: list[tuple[int, int]], least: int, similarity: float) -> bool:
-    """Whether shared blocks of these lengths, with these gaps between them, make similar passages."""
+    """Whether shared blocks of these lengths, with these gaps between them, make similar passages.
+
+    Each gap must also be similar together with the ``least`` words to its sides, however long the passage is.
+    """
 
     def near(blocks: list[int], between: list[tuple[int, int]]) -> bool:
         shared = sum(n - SHINGLE + 1 for n in blocks)
         both = sum(2 * n for n in blocks) + sum(map(sum, between)) - 2 * (SHINGLE - 1)
         return shared >= similarity * (both - shared)
 
-    return near(lengths, gaps)
+    sides = ((min(sum(lengths[: k + 1]), least), min(sum(lengths[k + 1 :]), least)) for k in range(len(gaps)))
+    return near(lengths, gaps) and all(near(list(side), [gap]) for side, gap in zip(sides, gaps))
 
 
 def extended(left: list[tuple[int, int, int]], known: int, right: list[tuple[int, int, int]], least: int, similarity: float) -> tuple[int, int]:

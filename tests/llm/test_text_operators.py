@@ -146,6 +146,13 @@ def test_passages_go_on_over_edits(spark):
     assert [(r.doc_id, r.first_word, r.n_words, r.earlier) for r in found] == [(1, 90, 74, [0]), (2, 20, 50, [0])]
 
 
+def test_words_between_repeated_runs_stay(spark):
+    shared, licence, own = prose(62, 300), prose(63, 25), prose(64, 12)
+    texts = [" ".join(shared + prose(1, 12) + licence), " ".join(shared + own + licence), " ".join(shared + prose(65, 60) + licence)]
+    cut = {r.doc_id: r.text.split() for r in corpus.cut_repeated_passages(spark, documents(spark, texts), "").collect()}
+    assert cut[1] == own + licence and cut[2] == prose(65, 60) + licence
+
+
 def test_texts_that_share_a_doc_id_lose_only_their_own_passages(spark):
     shared = prose(50, 70)
     first, other, repeat = " ".join(shared + prose(1, 30)), " ".join(prose(2, 400)), " ".join(prose(3, 20) + shared)
