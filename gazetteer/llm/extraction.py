@@ -1,9 +1,9 @@
 """Main text of web pages, without what a site repeats around it.
 
-Every element outside a page's declared article is hashed with all that it
-holds.  Spark counts on how many pages of a host each such subtree stands, and
-subtrees that recur are the site's template and are deleted.  Elements whose
-name or class says that they hold no article text go too.
+Elements are hashed with all that they hold.  Spark counts on how many pages
+of a host each such subtree stands, and subtrees that recur are the site's
+template and are deleted, within a page's declared article too.  Elements
+whose name or class says that they hold no article text go as well.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazetteer.llm.links import host_of
-from gazetteer.sources.tables import read_table
+from gazetteer.sources.tables import new_output_folder, read_table, write_once
 
 RAW = "script|style|noscript|template|textarea|svg|iframe|select|title|object|canvas"
 MARKUP = re.compile(
@@ -30,6 +30,8 @@ MARKUP = re.compile(
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
           "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# Within an article, these mean something only together with what is beside them.
+PARTS = INLINE | {"li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "caption"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
 MARKED = re.compile(
     r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|cookies?"""
@@ -40,13 +42,14 @@ ARTICLE = re.compile(r"""role\s*=\s*["']?main|itemprop\s*=\s*["']?articleBody"""
 
 
 class Node(NamedTuple):
-    """An element: where it starts and ends, whether it can hold article text, and whether it is or lies in an article."""
+    """An element: where it starts and ends, whether it holds no article text, whether it is or lies in an article, and whether it can be template."""
 
     start: int
     end: int
     dropped: bool
     article: bool
     inside: bool
+    counted: bool
 
 
 def parse(page: str) -> tuple[list[tuple[int, int, bool]], list[Node]]:
@@ -55,7 +58,7 @@ def parse(page: str) -> tuple[list[tuple[int, int, bool]], list[Node]]:
 
     def close(k: int, end: int) -> None:
         for tag, start, dropped, article, inside in reversed(open_[k:]):
-            nodes.append(Node(start, end, dropped, article, inside))
+            nodes.append(Node(start, end, dropped, article, inside, not inside or tag not in PARTS))
         del open_[k:]
 
     for mark in MARKUP.finditer(page):
@@ -84,13 +87,13 @@ def parse(page: str) -> tuple[list[tuple[int, int, bool]], list[Node]]:
 
 
 def subtrees(page: str) -> set[int]:
-    """Hashes of all elements outside the article that do not hold it."""
+    """Hashes of all elements that can be template, but for those around an article."""
     _, nodes = parse(page)
     articles = [n.start for n in nodes if n.article]
     return {
         xxhash.xxh3_64_intdigest(page[n.start : n.end]) - 2**63
         for n in nodes
-        if not (n.article or n.inside or any(n.start < a < n.end for a in articles))
+        if n.counted and (n.article or n.inside or not any(n.start < a < n.end for a in articles))
     }
 
 
@@ -102,7 +105,7 @@ def main_text(page: str, template: set[int]) -> str:
     if template:
         away += [
             (n.start, n.end) for n in nodes
-            if not (n.article or n.inside) and xxhash.xxh3_64_intdigest(page[n.start : n.end]) - 2**63 in template
+            if n.counted and xxhash.xxh3_64_intdigest(page[n.start : n.end]) - 2**63 in template
         ]
     away.sort()
     blocks, begins, k, gone = [[]], False, 0, 0
@@ -125,20 +128,23 @@ def extract_text(pages: DataFrame, share: float = 0.1, least: int = 3) -> DataFr
     """page_id, url and text of every page; the text is empty where there is none.
 
     A subtree belongs to a host's template when it stands on ``least`` pages or
-    more and on at least that ``share`` of the host's pages.  Null html counts
-    as empty.  Pages without a host are compared with each other.
+    more and on at least that ``share`` of the host's pages.  Pages of a host
+    with the same text count as one page there.  Null html counts as empty.  Pages without a host are compared with each other.
     """
     rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([list(subtrees(p.as_py())) for p in batch.column("html")], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("host"), found], ["page_id", "host", "subtrees"])
-
-    trees = rows.select("page_id", "host", "html").mapInArrow(hashed, f"page_id {dict(pages.dtypes)['page_id']}, host string, subtrees array<long>")
-    trees = trees.select("page_id", "host", F.explode("subtrees").alias("subtree"))
-    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    common = trees.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+            pages = batch.column("html").to_pylist()
+            contents = pa.array([xxhash.xxh3_64_intdigest(main_text(p, set())) - 2**63 for p in pages], pa.int64())
+            found = pa.array([list(subtrees(p)) for p in pages], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("host"), contents, found], ["page_id", "host", "content", "subtrees"])
+
+    parsed = rows.select("page_id", "host", "html").mapInArrow(hashed, f"page_id {dict(pages.dtypes)['page_id']}, host string, content long, subtrees array<long>")
+    parsed = write_once(parsed, new_output_folder(pages.sparkSession, "subtrees"))
+    trees = parsed.select("page_id", "host", "content", F.explode("subtrees").alias("subtree"))
+    sizes = parsed.groupBy("host").agg(F.countDistinct("content").alias("pages"))
+    common = trees.groupBy("host", "subtree").agg(F.countDistinct("content").alias("n")).where(F.col("n") >= least)
     common = common.join(sizes, "host").where(F.col("n") >= share * F.col("pages")).select("host", "subtree")
     own = trees.join(common, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("template"))
 

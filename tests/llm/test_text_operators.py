@@ -225,6 +225,18 @@ def test_pages_lose_their_template(spark):
     assert texts[9] == "" and texts[10].startswith("T\na") and "no" not in texts[10] and "c" not in texts[10]
 
 
+def test_notices_within_articles_are_template(spark):
+    pages = [(i, f"http://a.net/{i}", f"<main><p>Own {i}, <b>always</b> new</p><div class='x7'>Read our terms</div></main>") for i in range(5)]
+    rows = extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {i: f"Own {i}, always new" for i in range(5)}
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    pages = [(i, f"http://a.net/{i}", f"<html><body><p>Text {max(i, 4)}</p></body></html>") for i in range(9)]
+    rows = extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {i: f"Text {max(i, 4)}" for i in range(9)}
+
+
 def test_empty_tables(spark):
     none = documents(spark, [""]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
