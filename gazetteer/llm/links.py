@@ -63,10 +63,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return found.where("source != target and target != ''").groupBy("source", "target").agg(F.count(F.lit(1)).alias("n"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, rounds: int = 50) -> DataFrame:
-    """Spread seed mass over links until it settles: host, trust and distrust, each summing to 1 at most.
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, rounds: int = 50) -> DataFrame:
+    """Spread seed mass over links until it settles: host, trust and distrust.
 
-    ``seeds`` has host and kind (allow or block), one row a host.  Mass that
+    ``seeds`` has host and kind (allow or block), one row a host.  Each starts
+    with the same mass, however many there are, so that a host's scores depend
+    only on the seeds that links connect it with.  Mass that
     has no link to follow is dropped.  It ends when no more than ``tolerance``
     moved; what moves shrinks by ``damping`` each time.
     """
@@ -76,8 +78,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     )
     out = ways.groupBy("kind", "host").agg(F.sum("n").alias("all"))
     ways = ways.join(out, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("all")).alias("share")).checkpoint()
-    totals = seeds.groupBy("kind").agg(F.count(F.lit(1)).alias("all"))
-    moving = seeds.join(F.broadcast(totals), "kind").select("kind", "host", ((1 - damping) / F.col("all")).alias("mass")).checkpoint()
+    moving = seeds.select("kind", "host", F.lit(1 - damping).alias("mass")).checkpoint()
     score = moving
     for _ in range(rounds):
         moving = moving.join(ways, ["kind", "host"]).groupBy("kind", F.col("to").alias("host")).agg(F.sum(damping * F.col("mass") * F.col("share")).alias("mass")).checkpoint()

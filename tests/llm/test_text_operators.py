@@ -216,6 +216,13 @@ def test_rules_and_distrust_along_links(spark):
     assert rows[6][2:] == ("example.org/en/1", "block") and rows[3][1:3] == ("", None)
 
 
+def test_distrust_does_not_fade_with_more_seeds(spark):
+    pages = [(i, f"http://spam{i}.com/de/1", None) for i in range(1000)]
+    pages += [(i, f"http://friend{i}.net/", '<a href="http://spam7.com/">x</a>') for i in range(1000, 1200)]
+    rows = links.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.verdict for r in rows} == {"block"}
+
+
 def test_pages_lose_their_template(spark):
     body = lambda i: f"<p>Own &amp; text\n {i}</p><div>About us all</div><aside>More</aside><p>Open <b>end"
     pages = [(i, f"http://a.net/{i}", f"<html><body>{body(i)}</body></html>") for i in range(4)]
