@@ -21,13 +21,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored.where("predicted = 0").select("row.*")
 
 
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without the texts in ``found`` (doc_id, text_hash)."""
+    found = found.select(F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash"))
+    return docs.join(found, docs.doc_id.eqNullSafe(found["_of"]) & (F.xxhash64(docs.text) == found["_hash"]), "left_anti")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the lowest doc_id of each near-duplicate class.
 
-    Rows without a doc_id stay; rows that share one stay or go together.
+    Rows without a doc_id come last; equal rows stay or go together.
     """
-    others = near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, near_duplicates(docs).where("not first"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents of which a twentieth or more repeats the benchmark of ``folder``."""
-    found = contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

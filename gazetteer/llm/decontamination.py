@@ -124,11 +124,14 @@ def contaminated_stretches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document: words, words inside shared windows, the items concerned, and the verdict.
+    """One row per document: words, words inside shared windows, the items concerned, the verdict and text_hash.
 
     A document is contaminated when at least a twentieth of its words, and at
     least one, lie in a window of a benchmark item.  Null texts have no words.
+    text_hash tells apart different texts that share a doc_id or have none.
     """
+    # Within a struct, nulls are equal.
+    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
     found = contaminated_stretches(docs, benchmark)
     stretches = found.groupBy("doc_id").agg(
         F.collect_set(F.struct("first", "end")).alias("stretches"),
@@ -140,12 +143,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0))
     return counted.select(
-        "doc_id",
+        "doc_id.doc_id",
         "n_words",
         n_hit.alias("n_hit"),
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
+        "doc_id.text_hash",
     )
 
 

@@ -162,6 +162,16 @@ def test_texts_that_share_a_doc_id_lose_only_their_own_passages(spark):
     assert sorted(cut, key=str) == sorted([(1, first), (2, other), short, short, (None, repeat)], key=str)
 
 
+def test_only_the_found_text_of_a_shared_doc_id_goes(spark, tmp_path):
+    item, clean, copied = prose(70, 30), " ".join(prose(1, 90)), " ".join(prose(2, 90))
+    spark.createDataFrame([(1, " ".join(item))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    bad = " ".join(item)
+    docs = spark.createDataFrame([(1, copied), (2, clean), (2, copied), (2, bad), (None, bad + " x"), (None, copied)], "doc_id long, text string")
+    left = corpus.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, left.where("doc_id is not null").collect())) == sorted([(1, copied), (2, clean), (2, bad)])
+    assert sorted(map(tuple, corpus.drop_contaminated(spark, docs, str(tmp_path)).collect()), key=str) == sorted([(1, copied), (2, clean), (2, copied), (None, copied)], key=str)
+
+
 def test_contamination_finds_windows_and_short_items(spark):
     item = prose(70, 30)
     texts = [" ".join(prose(1, 50) + item[5:18] + prose(2, 50)), " ".join(prose(3, 50) + item[5:17] + prose(4, 50)), "Ja, NEIN und so", None, "", " ".join(item)]
