@@ -65,6 +65,14 @@ def _new_object_records(records: DataFrame, existing_keys: DataFrame) -> DataFra
     return new.join(first_complete, "_key").where(F.col("seq") >= F.col("_start")).drop("_start")
 
 
+def usable_records(snapshot: DataFrame, objects: DataFrame) -> DataFrame:
+    """The parsed release records that count: sound ones of stored objects, and of new objects from a complete record on."""
+    good = survivors(objects)
+    existing_keys = snapshot.select(F.col("aoguid").alias("_key"))
+    touched_existing = good.join(existing_keys, "_key", "left_semi")
+    return touched_existing.unionByName(_new_object_records(good, existing_keys))
+
+
 def apply_records(snapshot: DataFrame, objects: DataFrame) -> DataFrame:
     """The snapshot after applying parsed release records, with an ``action`` per row.
 
@@ -73,11 +81,8 @@ def apply_records(snapshot: DataFrame, objects: DataFrame) -> DataFrame:
     'inserted' (new object), 'updated' (some value differs, null-safe),
     'unchanged' (touched, no value changed), 'kept' (not touched).
     """
-    good = survivors(objects)
     existing_keys = snapshot.select(F.col("aoguid").alias("_key"))
-    touched_existing = good.join(existing_keys, "_key", "left_semi")
-    usable = touched_existing.unionByName(_new_object_records(good, existing_keys))
-    folded = fold_records(usable, "_key", "seq", ATTRIBUTE_NAMES)
+    folded = fold_records(usable_records(snapshot, objects), "_key", "seq", ATTRIBUTE_NAMES)
     typed = folded.select(
         "_key", *[Q.typed_value(n, F.col(n)).alias(n) for n in ATTRIBUTE_NAMES], F.lit(True).alias("_touched")
     )

@@ -104,14 +104,15 @@ def summarise_ledger(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _pending_objects(spark: SparkSession, folder: str) -> DataFrame:
+def pending_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed records of all releases that the ledger lacks."""
     pending = gate(_records(spark, folder), read_table(spark, folder, "release_ledger"))
     return R.release_objects(pending)
 
 
 def load_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Records of each unapplied release counted by load outcome."""
-    objects = _pending_objects(spark, folder)
+    objects = pending_objects(spark, folder)
     snapshot_keys = read_table(spark, folder, "addrobj").select(F.col("aoguid").alias("_key"))
     return count_outcomes(objects, snapshot_keys)
 
@@ -220,18 +221,20 @@ def daily_delta_load(spark: SparkSession, folder: str, out: str | None = None) -
     return run_daily_load(spark, _records(spark, folder), read_table(spark, folder, "release_manifests"), initial, target)
 
 
+def complete_versions(objects: DataFrame) -> DataFrame:
+    """Typed records with valid GUIDs and values and every required column; their status may be 0."""
+    valid = objects.where(Q.guid_ok() & Q.values_ok() & Q.complete())
+    return Q.lower_identifiers(Q.conform(valid, ["seq"]))
+
+
 def append_history(history: DataFrame, objects: DataFrame, path: str) -> DataFrame:
     """Append the valid ones of parsed release records to the history at ``path``; returns just those rows.
 
-    Records need valid GUIDs and values and every required column; their
-    status may be 0.  Ids go on from the largest in ``history``, in release,
-    file and record order.
+    Ids go on from the largest in ``history``, in release, file and record order.
     """
     spark = history.sparkSession
-    valid = objects.where(Q.guid_ok() & Q.values_ok() & Q.complete())
-    typed = Q.lower_identifiers(Q.conform(valid, ["seq"]))
     base = history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    ranked = global_rank(typed, [F.col("seq")], "_nth")
+    ranked = global_rank(complete_versions(objects), [F.col("seq")], "_nth")
     checkpoint_root(spark)
     rows = ranked.withColumn("id", F.lit(base).cast("bigint") + F.col("_nth")).select(*ADDRESS_NAMES).checkpoint()
     rows.write.mode("append").parquet(path)
@@ -248,7 +251,7 @@ def append_rows(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     if not storage.exists(spark, target):
         read_table(spark, folder, "addrobj_hist").select(*ADDRESS_NAMES).write.parquet(target)
     history = spark.read.schema(address_schema()).parquet(target)
-    return append_history(history, _pending_objects(spark, folder), target)
+    return append_history(history, pending_objects(spark, folder), target)
 
 
 RELEASE_GATE_SQL = """
