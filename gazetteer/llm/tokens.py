@@ -5,19 +5,32 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from array import array
 from collections.abc import Callable
 from functools import cache
 
-import regex
-
 # White space as the tokenizers library understands it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNEVEN = re.compile(rf"[{SPACE}][{SPACE}]|(?![ \n])[{SPACE}]|\0")
 RUNS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-# Text whose letters and digits every Unicode version classes alike.
+# Text whose letters and digits every Unicode version classes alike, and white space is just these two characters.
 PLAIN = re.compile(r"[ -~\n\xa1-\u024f]*")
-BYTE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BYTE_WORDS = r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _plain_pattern(pattern: str) -> re.Pattern:
+    """A word pattern spelled out for plain text, which the standard library matches several times faster."""
+    named, capitals = {"L": "", "N": ""}, "".join(map(chr, range(33, 0x250)))
+    for c in sorted({*capitals, *capitals.lower()}):  # some small letters lie further on
+        if (kind := unicodedata.category(c)[0]) in named:
+            named[kind] += c
+    # First those within a class, then those that stand alone.
+    inside = lambda m: m[0].replace(r"\s", r" \n").replace(r"\p{L}", named["L"]).replace(r"\p{N}", named["N"])
+    pattern = re.sub(r"\[[^\]]*\]", inside, pattern)
+    for name, letters in {r"\s": r" \n", r"\p{L}": named["L"], r"\p{N}": named["N"]}.items():
+        pattern = pattern.replace(name, f"[{letters}]")
+    return re.compile(pattern.replace(r"\S", r"[^ \n]"), re.I if pattern.startswith("(?i)") else 0)
 
 
 def _byte_letters() -> dict[int, int]:
@@ -52,8 +65,8 @@ class WordEncoder:
     """Ids of texts (little-endian unsigned 32-bit), which remembers the words it has seen.
 
     Texts are cut only where the tokenizer's own word pattern always cuts, so
-    ``encode`` equals the library's result for the whole text.  Special-token
-    strings inside a text count as ordinary text.
+    ``encode`` equals the library's result for the whole text.  Texts that
+    hold one of the tokenizer's added tokens are left to the library.
     """
 
     def __init__(self, path: str, remembered: int = 250_000):
@@ -61,17 +74,20 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.stretches, self.words = Memory(self._stretch, remembered), Memory(self._word, remembered // 2)
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.stretches, self.words = Memory(self._stretch, remembered // 2), Memory(self._word, remembered)
         self.letters = _byte_letters()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
+        normal = (spec["normalizer"] or {}).get("normalizers", [])
+        # Plain text is composed already, and this splitting drops white space.
+        self.lowers = [n["type"] for n in normal] == ["NFC", "Replace", "Lowercase"] and normal[1]["content"] == " "
         steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
         first, self.cut = steps[0], None
         if spec["normalizer"] is None and first.get("use_regex") and not first["add_prefix_space"]:
-            self.cut, self.pattern = self._keeping_space, regex.compile(BYTE_WORDS)
+            self.cut, self.pattern = self._keeping_space, _plain_pattern(BYTE_WORDS)
         elif first["type"] == "Split" and first["behavior"] == "Removed" and r"[^\s" in first["pattern"].get("Regex", ""):
-            self.cut, self.pattern = self._dropping_space, regex.compile(first["pattern"]["Regex"])
+            self.cut, self.pattern = self._dropping_space, _plain_pattern(first["pattern"]["Regex"])
 
     @staticmethod
     def _keeping_space(text: str) -> list[str]:
@@ -90,18 +106,22 @@ class WordEncoder:
         spelled = word.encode().decode("latin-1").translate(self.letters)
         return array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
 
-    def _stretch(self, text: str) -> bytes:
-        if not PLAIN.fullmatch(text):
-            return self._whole(text)
-        plain = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+    def _plain(self, text: str) -> bytes:
+        normalizer = self.tokenizer.normalizer
+        plain = text.lower() if self.lowers else normalizer.normalize_str(text) if normalizer else text
         return b"".join(map(self.words.__getitem__, self.pattern.findall(plain)))
 
+    def _stretch(self, text: str) -> bytes:
+        return self._plain(text) if PLAIN.fullmatch(text) else self._whole(text)
+
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, four bytes each."""
-        if self.cut is None:
+        if self.cut is None or any(token in text for token in self.added):
             return self._whole(text)
-        self.stretches.age()
         self.words.age()
+        if PLAIN.fullmatch(text):
+            return self._plain(text)
+        self.stretches.age()
         return b"".join(map(self.stretches.__getitem__, self.cut(text)))
 
 
