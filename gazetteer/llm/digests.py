@@ -9,10 +9,12 @@ lengths lie apart, which is bounded, so likeness lies between 0 and 1.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,25 +59,24 @@ def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
 
     The ids are cut into ranges.  Each range also gets the highest document
     below it, so no task needs another's rows and each text moves once.
-    Returns doc_id, text, next_text; null texts count as empty.
+    Returns doc_id, text, next_text; null texts count as empty.  Rows without
+    a doc_id come last, and rows that share one follow each other by text.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("order")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), order, order.cast("double").alias("_at"))
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else []
-    cuts = sorted({int(c) for c in cuts})
-    part = sum([(F.col("doc_id") > c).cast("int") for c in cuts], F.lit(0))
+    cuts = rows.approxQuantile("_at", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else []
+    ranges = Bucketizer(splits=[-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf], inputCol="_at", outputCol="p")
+    rows = ranges.transform(rows).drop("_at")
     # One row for each range: its highest id is also the next document of the range above.
-    heads = sorted(tuple(r) for r in rows.where("doc_id is not null").groupBy(part.alias("p")).agg(F.max("doc_id")).collect())
-    above = {head: heads[(i + 1) % len(heads)][0] for i, (_, head) in enumerate(heads)}
-    lent = F.lit(None).cast("int")
-    for head, to in above.items():
-        lent = F.when(F.col("doc_id") == head, F.lit(to)).otherwise(lent)
-    top = heads[-1][1] if heads else None
-    copies = F.array_compact(F.array(F.struct(part.alias("p"), F.lit(False).alias("lent")), F.when(lent.isNotNull(), F.struct(lent.alias("p"), F.lit(True).alias("lent")))))
-    dealt = rows.withColumn("to", F.explode(copies)).select("to.p", "to.lent", "doc_id", "text")
+    heads = sorted(tuple(r) for r in rows.groupBy("p").agg(F.max("order")).collect())
+    above = [(head, heads[(i + 1) % len(heads)][0]) for i, (_, head) in enumerate(heads)]
+    lent = rows.join(F.broadcast(spark.createDataFrame(above, "order long, to double")), "order", "left")
+    copies = F.array_compact(F.array(F.struct("p", F.lit(False).alias("lent")), F.when(F.col("to").isNotNull(), F.struct(F.col("to").alias("p"), F.lit(True).alias("lent")))))
+    dealt = lent.select("doc_id", "text", "order", F.inline(copies)).select("p", "lent", "doc_id", "text", "order")
     # What is lent stands last in its range: it lies below all others, or closes the circle.
-    ordered = dealt.repartitionByRange(parts, "p").sortWithinPartitions("p", "lent", F.desc("doc_id"))
+    ordered = dealt.repartitionByRange(parts, "p").sortWithinPartitions("p", "lent", F.desc("order"), "text").drop("order")
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
