@@ -63,14 +63,15 @@ def host_links(pages: DataFrame) -> DataFrame:
     return found.where("source != target and target != ''").groupBy("source", "target").agg(F.count(F.lit(1)).alias("n"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, rounds: int = 50) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """Spread seed mass over links until it settles: host, trust and distrust.
 
     ``seeds`` has host and kind (allow or block), one row a host.  Each starts
     with the same mass, however many there are, so that a host's scores depend
     only on the seeds that links connect it with.  Mass that
-    has no link to follow is dropped.  It ends when no more than ``tolerance``
-    moved; what moves shrinks by ``damping`` each time.
+    has no link to follow is dropped.  What moves shrinks by ``damping`` each
+    time, and it ends when all of it together is ``tolerance`` or less: then no
+    host can gain a notable share any more.
     """
     checkpoint_root(links.sparkSession)
     ways = links.select(F.lit("allow").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n").union(
@@ -80,7 +81,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     ways = ways.join(out, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("all")).alias("share")).checkpoint()
     moving = seeds.select("kind", "host", F.lit(1 - damping).alias("mass")).checkpoint()
     score = moving
-    for _ in range(rounds):
+    while True:
         moving = moving.join(ways, ["kind", "host"]).groupBy("kind", F.col("to").alias("host")).agg(F.sum(damping * F.col("mass") * F.col("share")).alias("mass")).checkpoint()
         if (moving.agg(F.sum("mass")).first()[0] or 0) <= tolerance:
             break
