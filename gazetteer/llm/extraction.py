@@ -2,15 +2,20 @@
 
 Elements are hashed with all that they hold.  Spark counts on how many pages
 of a host each such subtree stands, and subtrees that recur are the site's
-template and are deleted, within a page's declared article too.  Elements
-whose name or class says that they hold no article text go as well.
+template and are deleted.  Within a page's declared article, only boxes can be
+template: authors repeat sentences, sites repeat boxes.  Elements whose name
+or class says that they hold no article text go as well.
+
+Pages are parsed once.  What goes on is their text, piece by piece, with the
+hashes of the subtrees around it.
 """
 
 from __future__ import annotations
 
 import html as references
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Set
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,8 +35,7 @@ MARKUP = re.compile(
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
           "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-# Within an article, these mean something only together with what is beside them.
-PARTS = INLINE | {"li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "caption"}
+BOXES = {"div", "section", "aside"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
 MARKED = re.compile(
     r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|cookies?"""
@@ -58,7 +62,7 @@ def parse(page: str) -> tuple[list[tuple[int, int, bool]], list[Node]]:
 
     def close(k: int, end: int) -> None:
         for tag, start, dropped, article, inside in reversed(open_[k:]):
-            nodes.append(Node(start, end, dropped, article, inside, not inside or tag not in PARTS))
+            nodes.append(Node(start, end, dropped, article, inside, not inside or tag in BOXES))
         del open_[k:]
 
     for mark in MARKUP.finditer(page):
@@ -86,44 +90,60 @@ def parse(page: str) -> tuple[list[tuple[int, int, bool]], list[Node]]:
     return pieces, nodes
 
 
-def subtrees(page: str) -> set[int]:
-    """Hashes of all elements that can be template, but for those around an article."""
-    _, nodes = parse(page)
-    articles = [n.start for n in nodes if n.article]
-    return {
-        xxhash.xxh3_64_intdigest(page[n.start : n.end]) - 2**63
-        for n in nodes
-        if n.counted and (n.article or n.inside or not any(n.start < a < n.end for a in articles))
-    }
+class Page(NamedTuple):
+    """A page's text pieces, whether each begins a new block, and the subtrees around them: hash, first piece, end."""
+
+    texts: list[str]
+    begins: list[bool]
+    trees: list[tuple[int, int, int]]
 
 
-def main_text(page: str, template: set[int]) -> str:
-    """The article's blocks, one a line, without the elements in ``template``; without an article, the page's."""
+def article_pieces(page: str) -> Page:
+    """The text of the page's articles, or of all of it if it has none, without elements that hold no article text."""
     pieces, nodes = parse(page)
     articles = sorted((n.start, n.end) for n in nodes if n.article and not n.inside)
-    away = [(n.start, n.end) for n in nodes if n.dropped]
-    if template:
-        away += [
-            (n.start, n.end) for n in nodes
-            if n.counted and xxhash.xxh3_64_intdigest(page[n.start : n.end]) - 2**63 in template
-        ]
-    away.sort()
-    blocks, begins, k, gone = [[]], False, 0, 0
-    for start, end, new in pieces:
-        begins = begins or new
+    away = sorted((n.start, n.end) for n in nodes if n.dropped)
+    texts, begins, places, new, k, gone = [], [], [], False, 0, 0
+    for start, end, begin in pieces:
+        new = new or begin
         while k < len(away) and away[k][0] <= start:
             gone = max(gone, away[k][1])
             k += 1
-        if start < gone or articles and not any(a <= start < b for a, b in articles):
-            continue
-        if begins:
-            blocks.append([])
-            begins = False
-        blocks[-1].append(page[start:end])
+        if start >= gone and (not articles or any(a <= start < b for a, b in articles)):
+            texts.append(page[start:end])
+            begins.append(new)
+            places.append(start)
+            new = False
+    trees = []
+    for n in nodes:
+        first, end = bisect_left(places, n.start), bisect_left(places, n.end)
+        # An element around a whole article is no template, and one without text needn't be counted.
+        if n.counted and first < end and (n.article or n.inside or not any(n.start < a < n.end for a, _ in articles)):
+            trees.append((xxhash.xxh3_64_intdigest(page[n.start : n.end]) - 2**63, first, end))
+    return Page(texts, begins, trees)
+
+
+def join_blocks(page: Page, template: Set[int] = frozenset()) -> str:
+    """The page's blocks, one a line, without the subtrees in ``template``."""
+    away = sorted((first, end) for tree, first, end in page.trees if tree in template)
+    blocks, new, k, gone = [[]], False, 0, 0
+    for at, (text, begins) in enumerate(zip(page.texts, page.begins)):
+        new = new or begins
+        while k < len(away) and away[k][0] <= at:
+            gone = max(gone, away[k][1])
+            k += 1
+        if at >= gone:
+            if new:
+                blocks.append([])
+            blocks[-1].append(text)
+            new = False
     texts = (" ".join(references.unescape("".join(block)).split()) for block in blocks)
     return "\n".join(t for t in texts if t)
 
 
+PIECES = "texts array<string>, begins array<boolean>, trees array<struct<tree: long, first: int, end: int>>"
+
+
 def extract_text(pages: DataFrame, share: float = 0.1, least: int = 3) -> DataFrame:
     """page_id, url and text of every page; the text is empty where there is none.
 
@@ -131,30 +151,34 @@ def extract_text(pages: DataFrame, share: float = 0.1, least: int = 3) -> DataFr
     more and on at least that ``share`` of the host's pages.  Pages of a host
     with the same text count as one page there.  Null html counts as empty.  Pages without a host are compared with each other.
     """
+    spark, kind = pages.sparkSession, dict(pages.dtypes)["page_id"]
     rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = pa.list_(pa.struct([("tree", pa.int64()), ("first", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
-            pages = batch.column("html").to_pylist()
-            contents = pa.array([xxhash.xxh3_64_intdigest(main_text(p, set())) - 2**63 for p in pages], pa.int64())
-            found = pa.array([list(subtrees(p)) for p in pages], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("host"), contents, found], ["page_id", "host", "content", "subtrees"])
-
-    parsed = rows.select("page_id", "host", "html").mapInArrow(hashed, f"page_id {dict(pages.dtypes)['page_id']}, host string, content long, subtrees array<long>")
-    parsed = write_once(parsed, new_output_folder(pages.sparkSession, "subtrees"))
-    trees = parsed.select("page_id", "host", "content", F.explode("subtrees").alias("subtree"))
-    sizes = parsed.groupBy("host").agg(F.countDistinct("content").alias("pages"))
+            found = [article_pieces(html.as_py()) for html in batch.column("html")]
+            contents = pa.array([xxhash.xxh3_64_intdigest(join_blocks(page)) - 2**63 for page in found], pa.int64())
+            trees = [[dict(zip(("tree", "first", "end"), t)) for t in page.trees] for page in found]
+            pieces = [pa.array([p.texts for p in found], pa.list_(pa.string())), pa.array([p.begins for p in found], pa.list_(pa.bool_())), pa.array(trees, tree)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "url", "host")), contents, *pieces], ["page_id", "url", "host", "content", "texts", "begins", "trees"])
+
+    parts = rows.mapInArrow(parsed, f"page_id {kind}, url string, host string, content long, {PIECES}")
+    parts = write_once(parts, new_output_folder(spark, "page-pieces"))
+    trees = parts.select("page_id", "host", "content", F.explode(F.array_distinct(F.col("trees.tree"))).alias("subtree"))
+    sizes = parts.groupBy("host").agg(F.countDistinct("content").alias("pages"))
     common = trees.groupBy("host", "subtree").agg(F.countDistinct("content").alias("n")).where(F.col("n") >= least)
     common = common.join(sizes, "host").where(F.col("n") >= share * F.col("pages")).select("host", "subtree")
     own = trees.join(common, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("template"))
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(p.as_py(), set(t.as_py() or ())) for p, t in zip(batch.column("html"), batch.column("template"))]
+            columns = (batch.column(c).to_pylist() for c in ("texts", "begins", "trees", "template"))
+            texts = [join_blocks(Page(t, b, [tuple(n.values()) for n in trees]), set(template or ())) for t, b, trees, template in zip(*columns)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = rows.join(own, "page_id", "left").select("page_id", "url", "html", "template")
-    return joined.mapInArrow(extracted, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string")
+    joined = parts.join(own, "page_id", "left").select("page_id", "url", "texts", "begins", "trees", "template")
+    return joined.mapInArrow(extracted, f"page_id {kind}, url string, text string")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from array import array
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from gazetteer.llm import corpus, decontamination, digests, extraction, links, near_duplicates, packing, passages, quality, token_files, toxicity
 from gazetteer.llm.tokens import encoder, tokenizer_path
@@ -28,9 +29,12 @@ def documents(spark, texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_words_give_the_librarys_ids(name):
-    own = encoder(tokenizer_path(name))
-    for text in [*ODD, " ".join(prose(1, 300)), "Über, größer.\n\nÇa va?  'll l'été"]:
-        assert list(array("I", own.encode(text))) == own.tokenizer.encode(text, add_special_tokens=False).ids
+    own, fresh = encoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+    letters, rng = [chr(c) for c in range(32, 0x250)] + ["\n", "’", "漢", "ж"], random.Random(3)
+    texts = ["".join(rng.choice(letters[: rng.choice([96, 560, 600])]) for _ in range(200)) for _ in range(60)]
+    texts += ["a <|endoftext|> b", "x<|startoftext|>", "It'S WE'LL 'd ' s don't", "a  \n b \n\n  ", "12.5² ½ x3"]
+    for text in [*ODD, *texts, " ".join(prose(1, 300)), "Über, größer.\n\nÇa va?  'll l'été"]:
+        assert list(array("I", own.encode(text))) == fresh.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_give_back_every_id(spark, tmp_path):
@@ -211,6 +215,10 @@ def test_digest_likeness_and_next_document(spark):
     assert digests.compare_with_next(documents(spark, texts).limit(0)).collect() == []
     order = {r.doc_id: r for r in digests.with_next(documents(spark, texts), parts=4).collect()}
     assert [order[i].next_text for i in range(12)] == [(texts[i - 1] or "") for i in range(12)]
+    repeated = spark.createDataFrame([(5, "b"), (None, "last"), (5, "a"), (9, "top"), (None, None)], "doc_id long, text string")
+    for parts in (1, 3, 3000):
+        found = digests.with_next(repeated, parts).collect()
+        assert sorted((r.text, r.next_text) for r in found) == [("", "last"), ("a", "b"), ("b", ""), ("last", "top"), ("top", "a")]
     assert digests.likeness(digests.digest(b"same text"), digests.digest(b"same text")) == 1.0
 
 
@@ -226,6 +234,13 @@ def test_rules_and_distrust_along_links(spark):
     assert rows[6][2:] == ("example.org/en/1", "block") and rows[3][1:3] == ("", None)
 
 
+def test_distrust_follows_long_chains(spark):
+    pages = [(0, "http://h0.com/de/1", None)] + [(i, f"http://h{i}.net/", f'<a href="http://h{i - 1}.{"net" if i > 1 else "com"}/">x</a>') for i in range(1, 80)]
+    rows = links.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    # Hop n gets 0.15 * 0.85**n, which falls below a millionth after 73 hops.
+    assert {r.page_id for r in rows if r.verdict == "block"} == set(range(74))
+
+
 def test_distrust_does_not_fade_with_more_seeds(spark):
     pages = [(i, f"http://spam{i}.com/de/1", None) for i in range(1000)]
     pages += [(i, f"http://friend{i}.net/", '<a href="http://spam7.com/">x</a>') for i in range(1000, 1200)]
@@ -248,6 +263,13 @@ def test_notices_within_articles_are_template(spark):
     assert {r.page_id: r.text for r in rows} == {i: f"Own {i}, always new" for i in range(5)}
 
 
+def test_sentences_that_authors_repeat_stay(spark):
+    last = lambda i: "<p>As we always say.</p>" if i % 3 == 0 else ""
+    pages = [(i, f"http://a.net/{i}", f"<p>Top</p><article><h2>News</h2><p>Own {i}</p><section><p>Subscribe</p></section>{last(i)}</article>") for i in range(12)]
+    rows = extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {i: f"News\nOwn {i}" + "\nAs we always say." * (i % 3 == 0) for i in range(12)}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     pages = [(i, f"http://a.net/{i}", f"<html><body><p>Text {max(i, 4)}</p></body></html>") for i in range(9)]
     rows = extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
