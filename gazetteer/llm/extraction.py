@@ -6,8 +6,8 @@ template and are deleted.  Within a page's declared article, only boxes can be
 template: authors repeat sentences, sites repeat boxes.  Elements whose name
 or class says that they hold no article text go as well.
 
-Pages are parsed once.  What goes on is their text, piece by piece, with the
-hashes of the subtrees around it.
+What goes on from a page is its text, piece by piece, with the hashes of the
+subtrees around it.
 """
 
 from __future__ import annotations
@@ -163,10 +163,11 @@ def extract_text(pages: DataFrame, share: float = 0.1, least: int = 3) -> DataFr
             pieces = [pa.array([p.texts for p in found], pa.list_(pa.string())), pa.array([p.begins for p in found], pa.list_(pa.bool_())), pa.array(trees, tree)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "url", "host")), contents, *pieces], ["page_id", "url", "host", "content", "texts", "begins", "trees"])
 
+    # Parsed twice, as its texts would take more disk than the hashes of its subtrees.
     parts = rows.mapInArrow(parsed, f"page_id {kind}, url string, host string, content long, {PIECES}")
-    parts = write_once(parts, new_output_folder(spark, "page-pieces"))
-    trees = parts.select("page_id", "host", "content", F.explode(F.array_distinct(F.col("trees.tree"))).alias("subtree"))
-    sizes = parts.groupBy("host").agg(F.countDistinct("content").alias("pages"))
+    hashed = write_once(parts.select("page_id", "host", "content", F.array_distinct("trees.tree").alias("subtrees")), new_output_folder(spark, "subtrees"))
+    trees = hashed.select("page_id", "host", "content", F.explode("subtrees").alias("subtree"))
+    sizes = hashed.groupBy("host").agg(F.countDistinct("content").alias("pages"))
     common = trees.groupBy("host", "subtree").agg(F.countDistinct("content").alias("n")).where(F.col("n") >= least)
     common = common.join(sizes, "host").where(F.col("n") >= share * F.col("pages")).select("host", "subtree")
     own = trees.join(common, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("template"))
