@@ -19,15 +19,15 @@ edits as long as it stays similar to its counterpart there.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazetteer.llm.words import SHINGLE, WORD, mixed, shingle_ids, word_ids
+from gazetteer.llm.words import SHINGLE, mixed, shingle_ids, word_ids, word_spans
 from gazetteer.sources.tables import new_output_folder, read_table, write_once
 
 RUN = 25
@@ -35,19 +35,21 @@ SPAN = RUN - SHINGLE + 1  # shingles in a run
 FUNCTIONS = 2
 AROUND = 64  # words compared beside a stretch; a similar text further on has a run of its own
 REACH = 16  # longest edit in words, on either side
-_TURNS = re.compile(f"({WORD.pattern})")
 
 
-def compact_windows(values: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """Nodes (start, place of the minimum, end) of the Cartesian tree that span ``least`` values or more."""
-    found, open_ = [], [(0, len(values))]
-    while open_:
-        start, end = open_.pop()
-        if end - start >= least:
-            low = start + int(values[start:end].argmin())
-            found.append((start, low, end))
-            open_ += [(start, low), (low + 1, end)]
-    return found
+def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, place of the minimum and end of the Cartesian tree's nodes that span ``least`` values or more.
+
+    A node's value is the least of every stretch in its span, so these nodes
+    are the minima of all stretches of just that length.  Each span is given
+    as far as such stretches reach.
+    """
+    if len(values) < least:
+        return (np.zeros(0, np.int64),) * 3
+    low = np.arange(len(values) - least + 1) + sliding_window_view(values, least).argmin(1)
+    first = np.flatnonzero(np.diff(low, prepend=-1))
+    last = np.append(first[1:], len(low)) - 1
+    return first, low[first], last + least
 
 
 def _hashed(shingles: np.ndarray, function: int) -> np.ndarray:
@@ -62,13 +64,10 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles = shingle_ids(word_ids(text.as_py()))
             for function in range(FUNCTIONS):
                 values = _hashed(shingles, function + 1)
-                if found := compact_windows(values, SPAN):
-                    start, low, end = np.array(found).T
-                    # A run with this minimum reaches no further than its own length to each side.
-                    start, end = np.maximum(start, low - SPAN + 1), np.minimum(end, low + SPAN)
-                    ids.append(np.full(len(found), doc_id))
-                    signatures.append(values[low].view(np.int64))
-                    windows.append((function << 60) + (start << 30) + end)
+                start, low, end = compact_windows(values, SPAN)
+                ids.append(np.full(len(low), doc_id))
+                signatures.append(values[low].view(np.int64))
+                windows.append((function << 60) + (start << 30) + end)
         columns = [pa.array(np.concatenate(c) if c else [], pa.int64()) for c in (ids, signatures, windows)]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "signature", "window"])
 
@@ -112,11 +111,11 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "place", "run"])
 
 
-STRETCHES = "doc_id long, text_hash long, first int, end int, earlier long, head int, tail int, head_run long, tail_run long"
+STRETCHES = "doc_id long, text_hash long, earlier long, head int, tail int, head_run long, tail_run long"
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches (first, end) of repeated runs without a gap, one row for each earlier document, with its first and last run there."""
+    """Stretches of repeated runs without a gap that one earlier document holds, by their first and last run."""
     names = [c.split()[0] for c in STRETCHES.split(", ")]
     kinds = [pa.int32() if c.endswith("int") else pa.int64() for c in STRETCHES.split(", ")]
     for batch in batches:
@@ -127,11 +126,10 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = order[np.minimum(np.searchsorted(known, run, sorter=order), len(known) - 1)]
             again = known[at] == run
             place, run, source = place[again], run[again], source[at[again]]
-            for part in np.split(np.arange(len(place)), np.flatnonzero(np.diff(place) != 1) + 1):
-                for earlier in np.unique(source[part]):
-                    head, tail = part[source[part] == earlier][[0, -1]]
-                    rows.append((*key, place[part[0]], place[part[-1]] + RUN, earlier, place[head], place[tail], run[head], run[tail]))
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 9, kinds)], names)
+            turns = np.flatnonzero((np.diff(place) != 1) | (np.diff(source) != 0)) + 1
+            for head, tail in zip([0, *turns], [*(turns - 1), len(place) - 1] if len(place) else []):
+                rows.append((*key, source[head], place[head], place[tail], run[head], run[tail]))
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 7, kinds)], names)
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,14 +218,15 @@ def _spans(least: int, similarity: float) -> Callable[[Iterator[pa.RecordBatch]]
                     left = shared_blocks(words[max(head - AROUND, 0) : head][::-1], before)
                     right = shared_blocks(words[tail : tail + AROUND], after)
                     more = extended(left, tail - head, right, least, similarity)
-                    found += [(a, b, s["earlier"]) for a, b in ((s["first"], s["end"]), (head - more[0], tail + more[1])) if b - a >= least]
+                    if tail + more[1] - head + more[0] >= least:
+                        found.append((head - more[0], -tail - more[1], s["earlier"]))
+                # Those within another are left out; what overlaps may come from different documents.
                 passages: list[tuple[int, int, set[int]]] = []
                 for a, b, earlier in sorted(found):
-                    if passages and a < passages[-1][1]:
-                        first, end, known = passages.pop()
-                        passages.append((first, max(end, b), known | {earlier}))
-                    else:
-                        passages.append((a, b, {earlier}))
+                    if passages and (a, -b) == passages[-1][:2]:
+                        passages[-1][2].add(earlier)
+                    elif not passages or -b > passages[-1][1]:
+                        passages.append((a, -b, {earlier}))
                 if passages:
                     start, end = word_places(text.as_py())
                     rows += [(doc_id.as_py(), a, b - a, start[a], end[b - 1], sorted(earlier), text_hash.as_py()) for a, b, earlier in passages]
@@ -240,8 +239,11 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
     """Passages of ``least`` or more words that documents with a lower doc_id hold already, equal or similar.
 
     One row per passage: doc_id, first_word, n_words, start and end (code
-    points in the text), earlier, the doc_ids where its runs occur first, and
-    text_hash, which tells apart different texts that share a doc_id.
+    points in the text), earlier, the doc_ids that hold it, and text_hash,
+    which tells apart different texts that share a doc_id.  Passages from
+    different documents may overlap.  Each run of words is compared with the
+    first document that has it: a passage with edits is missed where another
+    document holds all its unbroken runs without the rest.
     The first document of a passage keeps it and has no row, and repeats
     within one doc_id do not count.  Null texts have no passages; rows
     without a doc_id are left out.
@@ -272,7 +274,7 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
     beside = write_once(beside, new_output_folder(spark, "surroundings")).dropDuplicates(["earlier", "run"])
     seeds = stretches.join(beside.select("earlier", F.col("run").alias("head_run"), "before"), ["earlier", "head_run"], "left")
     seeds = seeds.join(beside.select("earlier", F.col("run").alias("tail_run"), "after"), ["earlier", "tail_run"], "left")
-    seeds = seeds.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "end", "earlier", "head", "tail", "before", "after")).alias("stretches"))
+    seeds = seeds.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("earlier", "head", "tail", "before", "after")).alias("stretches"))
     schema = "doc_id long, first_word int, n_words int, start long, end long, earlier array<long>, text_hash long"
     return texts.withColumn("text_hash", F.xxhash64("text")).join(seeds, ["doc_id", "text_hash"]).mapInArrow(_spans(least, similarity), schema)
 
@@ -280,9 +282,7 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
 def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each word in the original text, even if lower-casing changes its length."""
     lowered = text.lower()
-    # Gaps and words take turns, a gap first.
-    ends = np.cumsum(np.fromiter(map(len, _TURNS.split(lowered)), np.int32), dtype=np.int32)
-    start, end = ends[:-1:2], ends[1::2]
+    _, start, end = word_spans(lowered)
     if len(lowered) == len(text):
         return start, end
     origin = np.repeat(np.arange(len(text), dtype=np.int32), [len(c.lower()) for c in text])

@@ -6,25 +6,41 @@ import re
 from functools import cache
 
 import numpy as np
-import xxhash
-
-from gazetteer.llm.tokens import Memory
 
 WORD = re.compile(r"\w+")
 SHINGLE = 5
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+_PLACES = 32  # letters of a word that have a factor of their own
 
 
 @cache
-def _known() -> Memory:
-    return Memory(xxhash.xxh3_64_intdigest, 120_000)
+def _letters() -> tuple[np.ndarray, np.ndarray]:
+    """For every code point, whether it belongs to a word; and a random odd factor for each place in a word."""
+    inside = np.fromiter((c.isalnum() or c == "_" for c in map(chr, range(0x110000))), bool, 0x110000)
+    return inside, np.random.default_rng(5).integers(0, 2**63, _PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def word_spans(lowered: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code points of a text, and where each of its words (runs of letters, digits and ``_``) starts and ends."""
+    points = np.frombuffer(lowered.encode("utf-32-le", "surrogatepass"), np.uint32)
+    inside = np.zeros(len(points) + 2, np.int8)
+    inside[1:-1] = _letters()[0][points]
+    turns = np.flatnonzero(np.diff(inside))
+    return points, turns[::2], turns[1::2]
 
 
 def word_ids(text: str) -> np.ndarray:
     """A hash for each word of the lower-cased text."""
-    known = _known()
-    known.age()
-    return np.array([known[w] for w in WORD.findall(text.lower())], np.uint64)
+    points, start, end = word_spans(text.lower())
+    if not len(start):
+        return np.zeros(0, np.uint64)
+    sizes = end - start
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(first, sizes)
+    letters = points[place + np.repeat(start, sizes)].astype(np.uint64) + np.uint64(1)
+    # Beyond the last factor they start again, with letters mixed by how often.
+    letters *= _letters()[1][place % _PLACES] + (place // _PLACES * 2).astype(np.uint64)
+    return mixed(np.add.reduceat(letters ^ (letters >> np.uint64(29)), first) + sizes.astype(np.uint64))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -150,6 +150,27 @@ def test_passages_go_on_over_edits(spark):
     assert [(r.doc_id, r.first_word, r.n_words, r.earlier) for r in found] == [(1, 90, 74, [0]), (2, 20, 50, [0])]
 
 
+def test_each_passage_has_one_earlier_document(spark):
+    words, long = prose(80, 74), prose(81, 120)
+    texts = [words[:49] + prose(1, 30), words[25:] + prose(2, 30), words + prose(3, 30), long[:70], long[50:], long]
+    found = passages.repeated_passages(documents(spark, map(" ".join, texts))).orderBy("doc_id", "first_word").collect()
+    assert [(r.doc_id, r.first_word, r.n_words, r.earlier) for r in found] == [(5, 0, 70, [3]), (5, 50, 70, [4])]
+    cut = corpus.cut_repeated_passages(spark, documents(spark, map(" ".join, texts)), "").where("doc_id = 5").first()
+    assert cut.text == ""
+
+
+def test_windows_are_nodes_of_the_tree():
+    values = np.random.default_rng(1).integers(0, 90, 300)
+    nodes, open_ = [], [(0, 300)]
+    while open_:
+        start, end = open_.pop()
+        if end - start >= 9:
+            low = start + int(values[start:end].argmin())
+            nodes.append((max(start, low - 8), low, min(end, low + 9)))
+            open_ += [(start, low), (low + 1, end)]
+    assert sorted(nodes) == list(zip(*(c.tolist() for c in passages.compact_windows(values, 9))))
+
+
 def test_words_between_repeated_runs_stay(spark):
     shared, licence, own = prose(62, 300), prose(63, 25), prose(64, 12)
     texts = [" ".join(shared + prose(1, 12) + licence), " ".join(shared + own + licence), " ".join(shared + prose(65, 60) + licence)]
