@@ -39,6 +39,9 @@ def live_scope(history: DataFrame, region: Column | int | None = None) -> DataFr
     scoped = history.where((F.col("livestatus") == F.lit(True)) & F.col("aolevel").isin(*LOOKUP_LEVELS))
     if region is not None:
         target = F.lit(region) if isinstance(region, int) else region
+        if isinstance(region, int):
+            # The few ways to write the number in two characters, which the scan can look for.
+            scoped = scoped.where(F.col("regioncode").isin(f"{region}", f"{region:02}", f" {region}", f"{region} ", f"+{region}"))
         scoped = scoped.where(region_number(F.col("regioncode")) == target)
     return scoped
 

@@ -54,7 +54,7 @@ def row_quarantine(spark: SparkSession, folder: str, out: str | None = None) ->
 def column_expressions(spark: SparkSession, folder: str) -> DataFrame:
     """Address rows as written with trimmed names, defaulted official names and the run date."""
     addr = read_table(spark, folder, "addrobj")
-    name = F.regexp_replace(F.col("formalname"), r"^ +| +$", "")
+    name = F.trim("formalname")
     exprs = {
         "formalname": name,
         "offname": F.coalesce(F.col("offname"), name),
