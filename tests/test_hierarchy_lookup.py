@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from gazetteer.functions.formatting import full_name_from_arrays
 from gazetteer.operators import hierarchy as H
 from gazetteer.operators import lookup as L
 from tests.helpers import GOLDEN, address_rows, rows_of
@@ -84,3 +85,43 @@ def test_explode_list_rules(spark):
     df = spark.createDataFrame([(1, "a,,"), (2, ","), (3, ""), (4, None), (5, "x, y")], "k long, l string")
     got = rows_of(L.explode_list(df, "k", "l"), "k", "pos", "item")
     assert got == [(1, 1, "a"), (1, 2, ""), (2, 1, ""), (5, 1, "x"), (5, 2, " y")]
+
+
+def test_scoped_paths_use_actual_parents_of_the_region(spark):
+    hist = address_rows(spark, [
+        (1, "r", None, 1, "Край", "обл"), (2, "t", "r", 4, "Город", "г"), (3, "t", "r", 4, "Посад", "г"),
+        (4, "s", "t", 7, "Улица", "ул"), (5, "i", "i", 7, "Сама", "ул"), (6, "r", None, 1, "Старый край", "обл"),
+    ]).withColumn("actstatus", F.when(F.col("id") == 6, 0).otherwise(1))
+    other = address_rows(spark, [(7, "u", "r", 7, "Чужая", "ул")], region="78").withColumn("actstatus", F.lit(1))
+    got = rows_of(H.scoped_path(hist.unionByName(other), 2).withColumn("names", F.array_join("formalnames", "/")), "seed_id", "names")
+    assert got == [(1, "Край"), (2, "Город/Край"), (3, "Посад/Край"), (4, "Улица/Город/Край"), (4, "Улица/Посад/Край"), (5, "Сама"), (7, "Чужая")]
+
+
+def test_old_names_lead_to_todays_ancestors(spark):
+    rows = [("r1", "r", None, "Край", 1), ("r0", "r", None, "Старый край", 0), ("s0", "s", "r", "Лесная", 0), ("s1", "s", "r", "Новая", 1), ("o", "o", "gone", "Лесная", 1)]
+    hist = spark.createDataFrame([(a, g, p, 7, n, "x", s) for a, g, p, n, s in rows], "aoid string, aoguid string, parentguid string, aolevel int, formalname string, shortname string, actstatus int")
+    chains = H.ancestors_by_name(hist, hist.where("formalname = 'Лесная'"))
+    assert rows_of(chains, "match_aoid", "hop", "aoid") == [("o", 0, "o"), ("s0", 0, "s0"), ("s0", 1, "r1")]
+
+
+def test_full_names_are_root_first_and_skip_gaps(spark):
+    rows = [(1, ["Лесная", "Красноград", None], ["ул", "г", None]), (2, ["Лесная", "Бор"], [None, "с"]), (3, [], [])]
+    df = spark.createDataFrame(rows, "id long, names array<string>, kinds array<string>")
+    got = rows_of(df.select("id", full_name_from_arrays(F.col("names"), F.col("kinds")).alias("name")), "id", "name")
+    assert got == [(1, "Красноград г, Лесная ул"), (2, "Бор с"), (3, "")]
+
+
+def test_uneven_arrays_become_padded_rows(spark):
+    df = spark.createDataFrame([(1, ["a", "b"], [7]), (2, [], []), (3, None, [1])], "k long, names array<string>, levels array<int>")
+    got = [tuple(r) for r in H.unnest_columns(df, "k", ["names", "levels"], ["name", "level"]).orderBy("k", "pos").collect()]
+    assert got == [(1, 1, "a", 7), (1, 2, "b", None)]
+
+
+def test_typed_words_match_starts_of_names_and_of_words(spark):
+    cases = [  # name, typed text, name starts with it, some word starts with it
+        ("Лесная", "ЛЕС", True, True), ("Малая Лесная", "лес", False, True), ("Залесная", "лес", False, False), ("Лесная", "л_сн", True, False),
+        ("Малая Лесная", "%лес", True, False), ("Лес.Бор", "лес.", True, False), ("Лесная", "лес.", False, False), ("1-я Садовая", "я", False, True),
+    ]
+    df = spark.createDataFrame(cases, "name string, word string, prefix boolean, word_prefix boolean")
+    wrong = (L.prefix_match(F.col("name"), F.col("word")) != F.col("prefix")) | (L.word_prefix_match(F.col("name"), F.col("word")) != F.col("word_prefix"))
+    assert df.where(wrong).collect() == []

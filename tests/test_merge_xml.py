@@ -106,3 +106,12 @@ def test_records_of_all_containers_under_the_right_root(spark):
         "doc_id long, doc_xml string",
     )
     assert [(r.doc_id, r.position, r.rec_id) for r in sync.shred_records(docs).orderBy("position").collect()] == [(1, 1, "1"), (1, 2, "2")]
+
+
+def test_lookups_need_the_whole_key(spark):
+    table = spark.createDataFrame([("a", "77", 1), ("a", "77", 2), ("a", "78", 3), (None, "77", 4)], "aoid string, region string, id long")
+    asked = spark.createDataFrame([(1, "a", "77"), (2, "a", "79"), (3, None, "77"), (4, "a", "78")], "request long, aoid string, region string")
+    assert sorted((r.request, r.id) for r in M.key_lookup(table, asked, ["aoid", "region"]).collect()) == [(1, 1), (1, 2), (4, 3)]
+    links = spark.createDataFrame([(1, 2), (1, 2), (3, 3)], "id1 long, id2 long")
+    pairs = spark.createDataFrame([(2, 1), (1, 2), (1, 2), (3, 3), (4, 4)], "id1 long, id2 long")
+    assert sorted(tuple(r) for r in M.link_lookup(links, pairs).collect()) == [(1, 2), (3, 3)]

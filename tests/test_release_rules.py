@@ -93,3 +93,45 @@ def test_the_region_reaches_the_scan(spark, snapshot, tmp_path):
     plan = lookup.live_scope(spark.read.parquet(str(tmp_path / "h")), 7)._jdf.queryExecution().executedPlan().toString()
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "In(regioncode" in plan.split("PushedFilters")[1]
+
+
+def test_landed_files_are_scanned_once(spark):
+    early, late = datetime.datetime(2026, 6, 1), datetime.datetime(2026, 6, 2)
+    rows = [
+        (1, "AS_ADDROBJ_1.XML", 1, early, '<Object AOGUID="a" FORMALNAME="" />'), (1, "AS_ADDROBJ_1.XML", 1, early, '<Object AOGUID="a" FORMALNAME="" />'),
+        (1, "AS_ADDROBJ_1.XML", 2, early, '<Object AOGUID="b" FORMALNAME=" x &amp; y " OTHER="1" />'), (1, "AS_ADDROBJ_1.XML", 1, late, '<Object AOGUID="a" />'),
+        (1, "AS_HOUSE_1.XML", 1, early, '<House HOUSEGUID="h" />'), (1, "AS_ADDROBJ_1.XML.part", 1, early, '<Object AOGUID="c" />'), (1, "as_addrobj_2.xml", 1, early, '<Object AOGUID="d" />'),
+    ]
+    landed = spark.createDataFrame(rows, "release_id int, file_name string, rec_no long, landed_at timestamp, object_xml string")
+    scanned = R.parse_objects(R.distinct_elements(landed), ["landed_at"])
+    assert sorted((r.aoguid, r.formalname or "-", r.formalname is None) for r in scanned.collect()) == [
+        ("a", "-", False), ("a", "-", True), ("b", " x & y ", False), ("c", "-", True), ("d", "-", True),
+    ]
+    assert sorted((r.aoguid, r.formalname) for r in R.parse_objects(R.address_files(landed), ["rec_no"]).collect()) == [("a", ""), ("b", " x & y ")]
+    ledger = spark.createDataFrame([(1,), (1,)], "release_id long")
+    more = landed.unionByName(landed.limit(1).withColumn("release_id", F.lit(2)))
+    assert [r.release_id for r in ingest.gate(more, ledger).collect()] == [2]
+
+
+def test_manifests_give_version_date_and_address(spark):
+    def manifest(version, text, url):
+        return f"<E><R><VersionId>{version}</VersionId><TextVersion>{text}</TextVersion>{url}</R></E>"
+
+    address = "<DeltaXmlUrl>https://files.invalid/d.rar</DeltaXmlUrl>"
+    docs = [manifest(5, "Release of 3.07.2026", address), manifest(6, "no date", "<DeltaXmlUrl/>"), manifest("x", "31.02.2026", address), "<E><R>"]
+    rows = spark.createDataFrame([(datetime.datetime(2026, 7, k), d) for k, d in enumerate(docs, 1)], "fetched_at timestamp, manifest_xml string")
+    got = [tuple(r)[1:] for r in R.parse_manifests(rows).orderBy("fetched_at").collect()]
+    url = "https://files.invalid/d.rar"
+    assert got == [
+        (5, "Release of 3.07.2026", datetime.date(2026, 7, 3), url, None), (6, "no date", None, None, "missing url"),
+        (None, "31.02.2026", None, url, None), (None, None, None, None, "missing url"),
+    ]
+
+
+def test_guids_and_status_of_raw_records(spark):
+    cases = [  # record, object and parent GUID, status, GUIDs right, actual
+        (guid("a"), guid("b"), None, "1", True, True), (guid("a"), "b" * 35, None, "1", False, True), (None, None, None, "0", True, False),
+        (guid("a"), guid("b"), "", "", False, False), (None, guid("b"), guid("c"), None, True, False), (None, None, None, " 0", True, True),
+    ]
+    df = spark.createDataFrame(cases, "aoid string, aoguid string, parentguid string, actstatus string, right boolean, actual boolean")
+    assert df.where((Q.guid_ok() != F.col("right")) | (Q.is_actual(F.col("actstatus")) != F.col("actual"))).collect() == []

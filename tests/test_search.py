@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from gazetteer.operators import search as S
 from gazetteer.operators.hierarchy import ancestor_arrays, ancestors
+from gazetteer.operators.sizing import global_rank
 from tests.helpers import GOLDEN, address_rows, rows_of
 
 
@@ -73,3 +74,31 @@ def test_batch_equals_single_search(spark, data_dir):
         want = rows_of(S.search_address(addr, p), "id", "weight", "weight_formalname") if p and p[0] else []
         got = rows_of(batch.where(F.col("request_id") == i), "id", "weight", "weight_formalname")
         assert got == want, p
+
+
+def test_results_are_ranked_by_level_or_by_weight(spark):
+    hits = S.with_order_keys(S.search_address(address_rows(spark, GOLDEN), [r"\mлес"]))
+    by_level = S.top_k(hits, S.level_order(), 4).orderBy("rank").collect()
+    assert [(r["rank"], r["id"], r["level_key"]) for r in by_level] == [(1, 10, 7), (2, 7, 71), (3, 9, 7431), (4, 5, 76431)]
+    assert by_level[1]["names"] == "ЛеснаяСеверная"
+    by_weight = global_rank(hits, S.weight_order()).orderBy("rank").collect()
+    assert [(r["rank"], r["id"], r["weight"]) for r in by_weight] == [(1, 10, 101), (2, 9, 101), (3, 5, 101), (4, 7, 100), (5, 6, 100)]
+
+
+def test_pairs_of_path_names_and_patterns_are_counted(spark):
+    got = rows_of(S.match_weight_matrix(address_rows(spark, GOLDEN), [r"\mКРАС", None, r"\mлес"]), "id", "weight")
+    assert got == list(zip(range(1, 13), [0, 1, 2, 3, 4, 5, 1, 3, 3, 1, 2, 2]))
+
+
+def test_single_pattern_ignores_case_and_keeps_padding(spark):
+    got = {r["id"]: r["ids"] for r in S.search_single(address_rows(spark, GOLDEN), r"\mЛЕСН").collect()}
+    none = None
+    assert got == {5: [5, 4, 3, 2, 1], 6: [6, 5, 4, 3, 2], 7: [7, 1, none, none, none], 9: [9, 3, 2, 1, none], 10: [10, none, none, none, none]}
+
+
+def test_terms_meet_the_names_that_contain_them(spark):
+    terms = spark.createDataFrame([(1, "лесная"), (2, "бор"), (3, "ююю"), (4, "лесная")], "request_id long, term string")
+    names = address_rows(spark, GOLDEN).select(F.lower("formalname").alias("lname")).distinct()
+    leafy = ["залесная", "лесная", "малая лесная"]
+    want = [(1, n) for n in leafy] + [(2, "красный бор")] + [(4, n) for n in leafy]
+    assert rows_of(S.trigram_candidates(terms, names), "request_id", "lname") == want
