@@ -67,7 +67,7 @@ def test_ancestors_any_depth_and_levels(spark):
 def test_batch_equals_single_search(spark, data_dir):
     addr = spark.read.parquet(f"{data_dir}/addrobj.parquet")
     lists = [[r"\mцентр", r"\mстольн"], [r"\mлес"], ["улго.*", r"\mгорн"], [r"\m1-я|\mнет", r"\mстол"],
-             [r"\MЛЕС"], [], [None, r"\mлес"], ["ная"]]
+             [r"\MЛЕС"], [], [None, r"\mлес"], ["ная"], [r"\mс", None, r"\mцентр"], ["[вс]ад", r"\mстол"], ["[вс]ад"], ["бо|са", "с|т"]]
     req = spark.createDataFrame([(i, p) for i, p in enumerate(lists)], "request_id long, patterns array<string>")
     batch = S.batch_search_address(req, addr)
     for i, p in enumerate(lists):
