@@ -251,10 +251,12 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     windows_at, shared_at, runs_at = (new_output_folder(spark, k) for k in ("windows", "shared-windows", "runs"))
+    # What repeats is written before it is joined: Spark splits a key that many copies share only between plain tables.
 
     windows = write_once(texts.mapInArrow(_windows, "doc_id long, signature long, window long"), windows_at)
     met = windows.groupBy("signature").agg(F.min("doc_id").alias("one"), F.max("doc_id").alias("other")).where("one < other")
-    shared = write_once(windows.join(met.select("signature"), "signature", "left_semi").select("doc_id", "window"), shared_at)
+    met = write_once(met.select("signature"), new_output_folder(spark, "shared-signatures"))
+    shared = write_once(windows.join(met.hint("merge"), "signature", "left_semi").select("doc_id", "window"), shared_at)
     _discard(spark, windows_at)
 
     by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("window")).alias("windows"))
@@ -264,7 +266,8 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8)
 
     each = runs.select("doc_id", F.explode("run").alias("run"))
     first = each.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").select("run", "earlier")
-    again = write_once(each.join(first, "run").where("earlier < doc_id"), new_output_folder(spark, "repeated-runs"))
+    first = write_once(first, new_output_folder(spark, "first-runs"))
+    again = write_once(each.join(first.hint("merge"), "run").where("earlier < doc_id"), new_output_folder(spark, "repeated-runs"))
     found = runs.join(again.groupBy("doc_id").agg(F.collect_list(F.struct("run", "earlier")).alias("repeated")), "doc_id")
     stretches = write_once(found.mapInArrow(_stretches, STRETCHES), new_output_folder(spark, "stretches"))
 
