@@ -23,7 +23,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +45,17 @@ def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndar
     """
     if len(values) < least:
         return (np.zeros(0, np.int64),) * 3
-    low = np.arange(len(values) - least + 1) + sliding_window_view(values, least).argmin(1)
-    first = np.flatnonzero(np.diff(low, prepend=-1))
+    low, width = values, 1
+    while width < least:
+        step = min(width, least - width)
+        low, width = np.minimum(low[:-step], low[step:]), width + step
+    # The place of the minimum changes where it is left behind or a lesser value comes in.
+    first = np.append(0, np.flatnonzero((low[1:] != low[:-1]) | (values[: len(low) - 1] == low[:-1])) + 1)
     last = np.append(first[1:], len(low)) - 1
-    return first, low[first], last + least
+    at = first + least - 1
+    search = np.append(True, low[first[1:]] >= low[first[1:] - 1])
+    at[search] = first[search] + values[first[search][:, None] + np.arange(least)].argmin(1)
+    return first, at, last + least
 
 
 def _hashed(shingles: np.ndarray, function: int) -> np.ndarray:
@@ -86,7 +92,9 @@ RUNS = "doc_id long, text_hash long, place array<int>, run array<long>"
 
 def _run_ids(shingles: np.ndarray, place: np.ndarray) -> np.ndarray:
     """A hash for the run of words at each place; shingles five words apart spell it out."""
-    run = sum((_hashed(shingles, k + 7)[place + min(k, SPAN - 1)] for k in range(0, SPAN + SHINGLE - 1, SHINGLE)), np.uint64(0))
+    run = np.zeros(len(place), np.uint64)
+    for k in range(0, SPAN + SHINGLE - 1, SHINGLE):
+        run = run * np.uint64(0xC2B2AE3D27D4EB4F) + shingles[place + min(k, SPAN - 1)]
     return mixed(run).view(np.int64)
 
 

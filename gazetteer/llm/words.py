@@ -3,28 +3,35 @@
 from __future__ import annotations
 
 import re
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 
 WORD = re.compile(r"\w+")
 SHINGLE = 5
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
-_PLACES = 32  # letters of a word that have a factor of their own
+_BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses
 
 
 @cache
-def _letters() -> tuple[np.ndarray, np.ndarray]:
-    """For every code point, whether it belongs to a word; and a random odd factor for each place in a word."""
-    inside = np.fromiter((c.isalnum() or c == "_" for c in map(chr, range(0x110000))), bool, 0x110000)
-    return inside, np.random.default_rng(5).integers(0, 2**63, _PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
+def _letters() -> np.ndarray:
+    """For every code point, whether it belongs to a word."""
+    return np.fromiter((c.isalnum() or c == "_" for c in map(chr, range(0x110000))), bool, 0x110000)
+
+
+@lru_cache(4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``size`` powers of ``_BASE`` and of its inverse, modulo 2**64."""
+    factors = np.full((2, size), [[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
+    factors[:, 0] = 1
+    return tuple(np.cumprod(factors, 1))
 
 
 def word_spans(lowered: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The code points of a text, and where each of its words (runs of letters, digits and ``_``) starts and ends."""
     points = np.frombuffer(lowered.encode("utf-32-le", "surrogatepass"), np.uint32)
     inside = np.zeros(len(points) + 2, np.int8)
-    inside[1:-1] = _letters()[0][points]
+    inside[1:-1] = _letters()[points]
     turns = np.flatnonzero(np.diff(inside))
     return points, turns[::2], turns[1::2]
 
@@ -34,13 +41,11 @@ def word_ids(text: str) -> np.ndarray:
     points, start, end = word_spans(text.lower())
     if not len(start):
         return np.zeros(0, np.uint64)
-    sizes = end - start
-    first = np.cumsum(sizes) - sizes
-    place = np.arange(sizes.sum()) - np.repeat(first, sizes)
-    letters = points[place + np.repeat(start, sizes)].astype(np.uint64) + np.uint64(1)
-    # Beyond the last factor they start again, with letters mixed by how often.
-    letters *= _letters()[1][place % _PLACES] + (place // _PLACES * 2).astype(np.uint64)
-    return mixed(np.add.reduceat(letters ^ (letters >> np.uint64(29)), first) + sizes.astype(np.uint64))
+    # Sums up to each letter give every word's polynomial as a difference, moved to the first power.
+    up, down = _powers(1 << max(len(points).bit_length(), 16))
+    sums = np.zeros(len(points) + 1, np.uint64)
+    np.cumsum(points * up[: len(points)], out=sums[1:])
+    return mixed((sums[end] - sums[start]) * down[start])
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
