@@ -1,3 +1,7 @@
+import contextlib
+import io
+
+import pytest
 from pyspark.sql import functions as F
 
 from gazetteer.operators import search as S
@@ -69,7 +73,7 @@ def test_batch_equals_single_search(spark, data_dir):
     lists = [[r"\mцентр", r"\mстольн"], [r"\mлес"], ["улго.*", r"\mгорн"], [r"\m1-я|\mнет", r"\mстол"],
              [r"\MЛЕС"], [], [None, r"\mлес"], ["ная"], [r"\mс", None, r"\mцентр"], ["[вс]ад", r"\mстол"], ["[вс]ад"], ["бо|са", "с|т"]]
     req = spark.createDataFrame([(i, p) for i, p in enumerate(lists)], "request_id long, patterns array<string>")
-    batch = S.batch_search_address(req, addr)
+    batch = S.batch_search_address(req, addr).cache()
     for i, p in enumerate(lists):
         want = rows_of(S.search_address(addr, p), "id", "weight", "weight_formalname") if p and p[0] else []
         got = rows_of(batch.where(F.col("request_id") == i), "id", "weight", "weight_formalname")
@@ -102,3 +106,24 @@ def test_terms_meet_the_names_that_contain_them(spark):
     leafy = ["залесная", "лесная", "малая лесная"]
     want = [(1, n) for n in leafy] + [(2, "красный бор")] + [(4, n) for n in leafy]
     assert rows_of(S.trigram_candidates(terms, names), "request_id", "lname") == want
+
+
+@pytest.mark.parametrize("by_level", [True])
+def test_best_addresses_of_each_request(spark, by_level):
+    requests = [(1, [r"\mлес"], 2), (2, [r"\mлес", r"\mсевер", r"\mкрас"], 9), (3, [r"\mлес"], 3), (4, [], 9), (5, [None, "а"], 9),
+                (6, ["лес", None], 9), (7, ["лес", "сев", "к", "р", "с", "д", "ю", "ю", "ю", "ю", "ю"], 9), (8, [r"\mлес", "^лес"], 9)]
+    addr = address_rows(spark, GOLDEN)
+    order = S.level_order() if by_level else S.weight_order()
+    asked = spark.createDataFrame(requests, "request_id long, patterns array<string>, k int")
+    best = S.best_addresses(asked, addr, order, ["id", "level_key", "names"])
+    want = []
+    for request_id, patterns, k in requests:
+        if patterns and patterns[0]:
+            top = S.top_k(S.with_order_keys(S.search_address(addr, patterns)), order, k)
+            want += [(request_id, *row) for row in rows_of(top, "rank", "id", "weight", "names")]
+    assert rows_of(best, "request_id", "rank", "id", "weight", "names") == want
+
+    # Every task cuts its hits down to the best before anything is sent to other tasks.
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        best.explain()
+    assert "explode(_firsts" in plan.getvalue().split("Partial\n")[1].split("Exchange")[0]
