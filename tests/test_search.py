@@ -108,7 +108,7 @@ def test_terms_meet_the_names_that_contain_them(spark):
     assert rows_of(S.trigram_candidates(terms, names), "request_id", "lname") == want
 
 
-@pytest.mark.parametrize("by_level", [True])
+@pytest.mark.parametrize("by_level", [True, False])
 def test_best_addresses_of_each_request(spark, by_level):
     requests = [(1, [r"\mлес"], 2), (2, [r"\mлес", r"\mсевер", r"\mкрас"], 9), (3, [r"\mлес"], 3), (4, [], 9), (5, [None, "а"], 9),
                 (6, ["лес", None], 9), (7, ["лес", "сев", "к", "р", "с", "д", "ю", "ю", "ю", "ю", "ю"], 9), (8, [r"\mлес", "^лес"], 9)]
