@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazetteer.functions.formatting import join_pieces, piece, type_priority
-from gazetteer.operators.sizing import BROADCAST_ROW_LIMIT, bounded_broadcast
+from gazetteer.operators.sizing import BROADCAST_ROW_LIMIT, bounded_broadcast, global_rank
 from gazetteer.schema import LOOKUP_LEVELS
 
 NON_WORD = r"[^\p{L}\p{Nd}_]+"
@@ -227,47 +227,58 @@ def _request_keys(word: Column) -> Column:
     return F.concat(F.array(p_key), F.when(n > 0, F.array(w_key)).otherwise(no_keys), t_keys)
 
 
+def _matching_names(asked: DataFrame, names: DataFrame) -> DataFrame:
+    """(_ask, _region, name) where a name of the region suggests itself for the word.
+
+    ``asked`` holds ``_ask``, ``_region`` and ``word``; ``names`` each lower-cased name of a region once.
+    """
+    keys = F.concat(
+        F.transform(_prefix_keys(F.col("name")), lambda s: F.struct(F.lit("p").alias("kind"), s["n"].alias("n"), s["key"].alias("key"))),
+        F.flatten(F.transform(F.array_distinct(name_words(F.col("name"))), lambda w: F.concat(
+            F.transform(_prefix_keys(w), lambda s: F.struct(F.lit("w").alias("kind"), s["n"].alias("n"), s["key"].alias("key"))),
+            F.array(F.struct(F.lit("t").alias("kind"), F.lit(0).alias("n"), w.alias("key"))),
+        ))),
+    )
+    name_keys = names.select("_region", "name", F.explode(keys).alias("k")).select("_region", "name", "k.kind", "k.n", "k.key").distinct()
+
+    keyed = asked.select("_ask", "_region", F.explode(_request_keys(F.col("word"))).alias("k"))
+    blockable = keyed.where((F.col("k.n") > 0) | (F.col("k.kind") == "t")).select("_ask", "_region", "k.kind", "k.n", "k.key")
+    # A word whose LIKE pattern starts with a wildcard has no literal start; it is
+    # compared with all names of its region.
+    open_words = keyed.where((F.col("k.kind") == "p") & (F.col("k.n") == 0)).select("_ask", "_region").distinct()
+
+    pairs = blockable.join(name_keys, ["_region", "kind", "n", "key"]).select("_ask", "_region", "name")
+    if not open_words.isEmpty():
+        open_side = bounded_broadcast(open_words, BROADCAST_ROW_LIMIT)
+        pairs = pairs.unionByName(names.join(open_side, "_region").select("_ask", "_region", "name"))
+    words = pairs.distinct().join(asked.select("_ask", "word"), "_ask")
+    return words.where(suggestion_match(F.col("name"), F.col("word"))).select("_ask", "_region", "name")
+
+
 def batch_autocomplete(requests: DataFrame, history: DataFrame, k: int = 500) -> DataFrame:
-    """Suggestions for every (request_id, region, word) row, up to ``k`` per request."""
+    """Suggestions for every (request_id, region, word) row, up to ``k`` per request.
+
+    The order of suggestions is the same for all requests, so every object of
+    the scope is formatted and placed in it once.  Equal requests are answered
+    once, by place numbers alone: of each name in a region only the first
+    ``k`` can count.  The texts are attached to what is left.
+    """
     req = requests.where(F.col("region").isNotNull() & F.col("word").isNotNull()).select(
-        "request_id", F.col("region").cast("int").alias("_region"), "word"
+        "request_id", F.col("region").cast("int").alias("_region"), F.lower("word").alias("word")
     )
+    asked = global_rank(req.select("_region", "word").distinct(), [F.col("_region"), F.col("word")], "_ask")
     scoped = live_scope(history).withColumn("_region", region_number(F.col("regioncode")))
     scoped = scoped.where(F.col("_region").isNotNull())
-    lname = F.lower(F.col("formalname"))
-
-    name_keys = scoped.select(
-        "id", "_region",
-        F.explode(
-            F.concat(
-                F.transform(_prefix_keys(lname), lambda s: F.struct(F.lit("p").alias("kind"), s["n"].alias("n"), s["key"].alias("key"))),
-                F.flatten(F.transform(F.array_distinct(name_words(F.col("formalname"))), lambda w: F.concat(
-                    F.transform(_prefix_keys(w), lambda s: F.struct(F.lit("w").alias("kind"), s["n"].alias("n"), s["key"].alias("key"))),
-                    F.array(F.struct(F.lit("t").alias("kind"), F.lit(0).alias("n"), w.alias("key"))),
-                ))),
-            )
-        ).alias("k"),
-    ).select("id", "_region", "k.kind", "k.n", "k.key").distinct()
-
-    keyed = req.select("request_id", "_region", "word", F.explode(_request_keys(F.col("word"))).alias("k"))
-    blockable = keyed.where((F.col("k.n") > 0) | (F.col("k.kind") == "t")).select("request_id", "_region", "k.kind", "k.n", "k.key")
-    # A request whose LIKE pattern starts with a wildcard has no literal start; it is
-    # compared with the whole scope of its region.
-    open_requests = keyed.where((F.col("k.kind") == "p") & (F.col("k.n") == 0)).select("request_id", "_region").distinct()
-
-    pairs = blockable.join(name_keys, ["_region", "kind", "n", "key"]).select("request_id", "id")
-    if not open_requests.isEmpty():
-        open_side = bounded_broadcast(open_requests, BROADCAST_ROW_LIMIT)
-        pairs = pairs.unionByName(scoped.select("id", "_region").join(open_side, "_region").select("request_id", "id"))
-    pairs = pairs.distinct()
-
-    cand = (
-        pairs.join(req, "request_id")
-        .join(scoped.select("id", "formalname", F.struct(*HOP_FIELDS).alias("h0")), "id")
-        .where(suggestion_match(F.col("formalname"), F.col("word")))
-    )
-    rows = suggestions(cand.select("request_id", "_region", "h0"), history, ["request_id"], "_region")
-    return rank_top(rows, ["request_id"], k).select("request_id", "rank", *SUGGESTION_COLUMNS)
+    rows = suggestions(scoped.select("_region", F.struct(*HOP_FIELDS).alias("h0")), history, ["_region"], "_region")
+    placed = global_rank(rows, suggestion_order(), "_place")
+
+    named = placed.select("_region", F.lower("match_formalname").alias("name"), "_place")
+    by_name, by_ask = (Window.partitionBy(*keys).orderBy("_place") for keys in (["_region", "name"], ["_ask"]))
+    first = named.withColumn("_nth", F.row_number().over(by_name)).where(F.col("_nth") <= k).drop("_nth")
+    found = _matching_names(asked, named.select("_region", "name").distinct()).join(first, ["_region", "name"]).select("_ask", "_place")
+    best = found.withColumn("rank", F.row_number().over(by_ask).cast("int")).where(F.col("rank") <= k)
+    answers = req.join(asked, ["_region", "word"]).select("request_id", "_ask").distinct().join(best, "_ask").drop("_ask")
+    return answers.join(placed, "_place").select("request_id", "rank", *SUGGESTION_COLUMNS)
 
 
 LOOKUP_COLUMNS = [

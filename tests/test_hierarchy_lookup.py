@@ -1,3 +1,7 @@
+import contextlib
+import io
+import re
+
 from pyspark.sql import functions as F
 
 from gazetteer.functions.formatting import full_name_from_arrays
@@ -125,3 +129,19 @@ def test_typed_words_match_starts_of_names_and_of_words(spark):
     df = spark.createDataFrame(cases, "name string, word string, prefix boolean, word_prefix boolean")
     wrong = (L.prefix_match(F.col("name"), F.col("word")) != F.col("prefix")) | (L.word_prefix_match(F.col("name"), F.col("word")) != F.col("word_prefix"))
     assert df.where(wrong).collect() == []
+
+
+def test_batch_autocomplete_equals_single_requests(spark):
+    history = address_rows(spark, GOLDEN)
+    words = ["лес", "ЛЕС", "%ная", "красный бор", "с_в", "", "нет"]
+    asked = spark.createDataFrame([(i, 77, w) for i, w in enumerate(words)] + [(90, None, "лес"), (91, 1, "лес"), (92, 77, None)],
+                                  "request_id long, region int, word string")
+    batch = L.batch_autocomplete(asked, history, k=3)
+    want = [(i, r["rank"], r["aoid"], r["fullname"]) for i, w in enumerate(words) for r in L.autocomplete(history, 77, w, k=3).orderBy("rank").collect()]
+    assert rows_of(batch, "request_id", "rank", "aoid", "fullname") == want
+
+    # Texts and parents are found once for each object and never travel with a request.
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        batch.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    assert moved and not [c for c in moved if re.search("request_id|_ask", c) and re.search("h0|fullname", c)]
