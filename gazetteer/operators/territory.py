@@ -60,7 +60,9 @@ def member_chains(addresses: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     member = F.struct(*fields)
     walked = ["aoguid", "parentguid", *[f for f in fields if f not in ("aoguid", "parentguid")]]
-    parents = parent_rows(addresses).select(F.col("aoguid").alias("walk_id"), *walked)
+    # Every hop looks parents up in these rows, so they are picked out only once.
+    checkpoint_root(addresses.sparkSession)
+    parents = parent_rows(addresses.select(*walked)).select(F.col("aoguid").alias("walk_id"), *walked).checkpoint()
     chains = walk_up(parents, parents, walked).groupBy("walk_id").agg(F.sort_array(F.collect_list(F.struct("hop", member.alias("m")))).alias("c"))
     chains = chains.select("walk_id", F.col("c.m").alias("chain"))
     own = chains.select(F.col("walk_id").alias("aoguid"), F.col("chain").alias("_own"))

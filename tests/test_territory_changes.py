@@ -73,6 +73,21 @@ def test_lines_find_the_rows_they_name(spark, seed):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def test_lines_meet_repeated_ids_blank_names_and_odd_lines(spark):
+    rows = [(1, "a", None, 7, "Ash", "st"), (1, "b", "blank", 7, "ash", "st"), (2, "c", None, 7, "Ash", "st"), (2, "d", None, 7, " ASH", "st"), (3, "blank", None, 4, " ", "g"), (4, "e", None, 7, None, "st")]
+    rows += [(5, "f", "m", 7, "Elm", "st"), (6, "m", "n", 4, "Hill", "g"), (7, "n", None, 1, "Oak Hill", "obl")]
+    lines = spark.createDataFrame([("ash",), ("ash",), (" ash",), ("ash ",), ("",), (None,), ("oak hill elm",)], "line string")
+    got = sorted(tuple(r) for r in correction.match_lines(lines, address_rows(spark, rows)).collect())
+    # Rows of one id count once if their chains read alike.
+    assert got == [(line, k, 0) for line in (" ash", "ash") for k in (1, 1, 2)] + [("oak hill elm", 5, 1)]
+
+
+def test_lines_are_matched_from_stored_chains_in_one_pass(spark):
+    lines = spark.createDataFrame([("ash",)], "line string")
+    plan = correction.match_lines(lines, address_rows(spark, made_tree(0)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "formalname" not in plan and plan.count("Generate explode") == 1
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
