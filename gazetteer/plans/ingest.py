@@ -152,9 +152,14 @@ def apply_delta(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_keys(result: DataFrame, folder: str) -> None:
-    """Write a snapshot's orphans and repeated keys below ``folder``."""
-    H.orphan_check(result).write.parquet(f"{folder}/orphans")
-    repeated = Q.duplicate_keys(result, "snapshot", "id").unionByName(Q.duplicate_keys(result, "snapshot", "aoguid"))
+    """Write a snapshot's orphans and repeated keys below ``folder``.
+
+    A snapshot has many small files, so its keys are read from them only once.
+    """
+    checkpoint_root(result.sparkSession)
+    keys = result.select("id", "aoguid", "parentguid").checkpoint()
+    H.orphan_check(keys).write.parquet(f"{folder}/orphans")
+    repeated = Q.duplicate_keys(keys, "snapshot", "id").unionByName(Q.duplicate_keys(keys, "snapshot", "aoguid"))
     repeated.write.parquet(f"{folder}/duplicates")
 
 

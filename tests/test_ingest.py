@@ -11,6 +11,7 @@ from gazetteer.sources import releases as R
 from gazetteer.sources import storage
 from gazetteer.sources.tables import read_table
 from gazetteer.streaming.releases import landing_order, stream_releases
+from tests.helpers import address_rows, rows_of
 
 VALUES = [n for n in ADDRESS_NAMES if n != "id"]
 
@@ -106,3 +107,16 @@ def test_history_grows_by_the_new_rows(spark, tables, data_dir, tmp_path):
     top = history.agg(F.max("id")).first()[0]
     assert sorted(r.id for r in added.collect()) == list(range(top + 1, top + 1 + added.count()))
     assert spark.read.parquet(path).count() == history.count() + added.count()
+
+
+def test_key_reports_read_the_snapshot_once(spark, tmp_path, monkeypatch):
+    rows = [(1, "a", None, 1, "Ash", "st"), (1, "b", "a", 7, "Elm", "st"), (2, "c", "gone", 7, "Oak", "st"), (3, "c", "a", 7, "Fir", "st"), (None, "d", "", 7, "Yew", "st"), (None, "e", "e", 7, None, None)]
+    address_rows(spark, rows).write.parquet(str(tmp_path / "snapshot"))
+    given, orphans, repeated = [], ingest.H.orphan_check, ingest.Q.duplicate_keys
+    monkeypatch.setattr(ingest.H, "orphan_check", lambda keys: given.append(keys) or orphans(keys))
+    monkeypatch.setattr(ingest.Q, "duplicate_keys", lambda keys, *names: given.append(keys) or repeated(keys, *names))
+    ingest.report_keys(spark.read.parquet(str(tmp_path / "snapshot")), str(tmp_path))
+    assert len(given) == 3 and not any(keys.inputFiles() for keys in given)
+    found = spark.read.parquet(str(tmp_path / "orphans")).collect()
+    assert {tuple(r) for r in found} == {(2, "c", "gone"), (None, "d", "")} and len(found) == 2
+    assert rows_of(spark.read.parquet(str(tmp_path / "duplicates")), "key_column", "key_value", "rows") == [("aoguid", "c", 2), ("id", "1", 2)]
